@@ -65,3 +65,33 @@ SELECT coalesce(r.ds, w.ds) AS ds, r.actual, w.yhat_baseline_v1, w.yhat_xgb_v1
 FROM recent r FULL OUTER JOIN wide w ON r.ds = w.ds
 ORDER BY 1
 """
+
+REGION_DRIFT_MONITOR_SQL = "WITH " + SALES_SERIES_CTES + """,
+pairs AS (
+    SELECT f.series_id, f.model_version AS monitored_model, f.ds, f.created_at, f.yhat, a.y
+    FROM forecast_log f JOIN features a ON f.series_id = a.series_id AND f.ds = a.ds),
+o AS (
+    SELECT *, row_number() OVER (PARTITION BY series_id, monitored_model
+                                 ORDER BY ds DESC, created_at DESC, yhat DESC) AS r,
+           count(*) OVER (PARTITION BY series_id, monitored_model) AS n,
+           abs(y - yhat) AS ae,
+           abs(y - yhat) / abs(CASE WHEN y = 0 THEN 1 ELSE y END) AS pe
+    FROM pairs),
+g AS (
+    SELECT series_id, monitored_model,
+           CASE WHEN max(n) >= 28 THEN min(ds) FILTER (WHERE r <= 14) ELSE min(ds) END
+               AS window_start,
+           max(ds) AS window_end,
+           CASE WHEN max(n) >= 28 THEN avg(ae) FILTER (WHERE r <= 14) ELSE avg(ae) END
+               AS recent_mae,
+           100 * CASE WHEN max(n) >= 28 THEN avg(pe) FILTER (WHERE r <= 14) ELSE avg(pe) END
+               AS recent_mape,
+           CASE WHEN max(n) >= 28 THEN avg(ae) FILTER (WHERE r > 14) ELSE avg(ae) END
+               AS older_mae,
+           100 * CASE WHEN max(n) >= 28 THEN avg(pe) FILTER (WHERE r > 14) ELSE avg(pe) END
+               AS older_mape
+    FROM o GROUP BY series_id, monitored_model)
+SELECT *, recent_mae / (older_mae + 1e-9) AS mae_drift_ratio,
+       recent_mape / (older_mape + 1e-9) AS mape_drift_ratio
+FROM g
+"""
