@@ -104,3 +104,29 @@ def test_regressor_round_trip(spark, small_dir, tmp_path):
     assert a == b
     out = fc.recursive_forecast(feats, fc.model_predictor(again))
     assert out.count() == 14
+
+
+def test_model_fold_errors_match_brute_force(spark, odd_dir):
+    feats = sales.region_features(spark, odd_dir)
+    got = {(r.series_id, r.fold): r for r in
+           fc.model_fold_errors(feats, fc.linear_predictor()).collect()}
+    rows = {}
+    for r in sorted(feats.collect(), key=lambda r: (r.series_id, r.ds)):
+        rows.setdefault(r.series_id, []).append(r)
+    expected = 0
+    for sid, rs in rows.items():
+        n = len(rs)
+        start = 60 if n > 120 else 30
+        for k in range((n - start) // 14 if n >= start else 0):
+            fold = rs[start + 14 * k: start + 14 * k + 14]
+            preds = [0.4 * r.lag_1 + 0.3 * r.lag_7 + 0.2 * r.roll7_mean + 0.1 * r.roll28_mean
+                     for r in fold]
+            mae = sum(abs(r.y - p) for r, p in zip(fold, preds)) / 14
+            mape = 100 * sum(abs(r.y - p) / abs(r.y if r.y != 0 else 1)
+                             for r, p in zip(fold, preds)) / 14
+            g = got[(sid, k)]
+            assert g.mae == pytest.approx(mae) and g.mape == pytest.approx(mape)
+            assert g.window_start == fold[0].ds and g.window_end == fold[-1].ds
+            assert g.in_sample == (start + 14 * k + 13 < int(0.8 * n))
+            expected += 1
+    assert len(got) == expected

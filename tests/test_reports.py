@@ -13,6 +13,7 @@ CASES = [
     (reports.latest_forecast_dedup, reports_sql.LATEST_FORECAST_DEDUP_SQL, False),
     (reports.latest_forecast_table, reports_sql.LATEST_FORECAST_TABLE_SQL, True),
     (reports.sales_report, reports_sql.SALES_REPORT_SQL, False),
+    (reports.latest_forecast_accuracy, reports_sql.LATEST_FORECAST_ACCURACY_SQL, False),
 ]
 
 

@@ -130,3 +130,11 @@ def sales_report(spark: SparkSession, tables_dir: str, series_id: str = GLOBAL,
         "ds", F.col("y").alias("actual"))
     timeline = recent.join(wide, "ds", "full")
     return timeline.select("ds", "actual", *[f"yhat_{m}" for m in MODELS]).orderBy("ds")
+
+
+def latest_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy per series and model counting only the newest logged forecast of each day, so
+    reruns and retried appends of the same forecast do not weigh twice."""
+    newest = latest_forecasts(read_raw(spark, tables_dir, "forecast_log"))
+    pairs = forecast_pairs(newest, region_features(spark, tables_dir))
+    return accuracy(pairs, ["series_id", "model_version"])

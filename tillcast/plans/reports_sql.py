@@ -95,3 +95,13 @@ SELECT *, recent_mae / (older_mae + 1e-9) AS mae_drift_ratio,
        recent_mape / (older_mape + 1e-9) AS mape_drift_ratio
 FROM g
 """
+
+LATEST_FORECAST_ACCURACY_SQL = "WITH " + SALES_SERIES_CTES + """,
+newest AS (
+    SELECT series_id, ds, model_version, arg_max(yhat, (created_at, yhat)) AS yhat
+    FROM forecast_log GROUP BY series_id, ds, model_version)
+SELECT f.series_id, f.model_version, count(*) AS n_pairs, avg(abs(a.y - f.yhat)) AS mae,
+       100 * avg(abs(a.y - f.yhat) / abs(CASE WHEN a.y = 0 THEN 1 ELSE a.y END)) AS mape
+FROM newest f JOIN features a ON f.series_id = a.series_id AND f.ds = a.ds
+GROUP BY f.series_id, f.model_version
+"""
