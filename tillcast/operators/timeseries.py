@@ -2,7 +2,8 @@
 
 Series are long tables keyed by ``(series_id, ds)``; every operator works on all series at once.
 Raw lines are first reduced to one row per (series key, day) with map-side partial aggregation,
-so a hot series (GLOBAL holds every line) never reaches one task as raw lines. The windowed
+so a hot series (GLOBAL holds every line) never reaches one task as raw lines, and GLOBAL and the
+per-key series share one scan through grouping sets. The windowed
 steps then run on daily rows, whose count per series is bounded by the calendar span, not by the
 number of lines.
 """
@@ -43,22 +44,22 @@ def daily_totals(lines: DataFrame, series: str | Column | None = "region",
     """``series_id, ds, y, n_lines`` per series and day with at least one line.
 
     ``series`` gives each line's own series (NULL: the line belongs to no such series). With
-    ``include_global`` every line also counts in the GLOBAL series, which is rolled up from the
-    per-series daily partials rather than re-aggregated from lines.
+    ``include_global`` every line also counts in the GLOBAL series. Both groupings come from one
+    scan and one shuffle (grouping sets), each with map-side partial aggregation.
     """
     key = F.lit(None).cast("string") if series is None else (
         F.col(series) if isinstance(series, str) else series)
-    per_key = (lines.groupBy(key.alias("_series"), "ds")
-               .agg(F.sum("amount").alias("y"), F.count(F.lit(1)).alias("n_lines")))
-    keyed = per_key.where(F.col("_series").isNotNull()).select(
-        F.col("_series").alias("series_id"), "ds", "y", "n_lines")
+    keyed = lines.select(key.alias("_series"), "ds", "amount")
     if not include_global:
-        return keyed
-    overall = per_key.groupBy("ds").agg(F.sum("y").alias("y"),
-                                        F.sum("n_lines").alias("n_lines"))
-    overall = overall.select(F.lit(GLOBAL).alias("series_id"), "ds", "y",
-                             F.col("n_lines").cast("bigint").alias("n_lines"))
-    return keyed.unionByName(overall)
+        per_key = keyed.where(F.col("_series").isNotNull()).groupBy("_series", "ds").agg(
+            F.sum("amount").alias("y"), F.count(F.lit(1)).alias("n_lines"))
+        return per_key.select(F.col("_series").alias("series_id"), "ds", "y", "n_lines")
+    both = keyed.groupingSets([["_series", "ds"], ["ds"]], "_series", "ds").agg(
+        F.sum("amount").alias("y"), F.count(F.lit(1)).alias("n_lines"),
+        F.grouping("_series").alias("_all"))
+    series_id = F.when(F.col("_all") == 1, F.lit(GLOBAL)).otherwise(F.col("_series"))
+    return (both.where((F.col("_all") == 1) | F.col("_series").isNotNull())
+            .select(series_id.alias("series_id"), "ds", "y", "n_lines"))
 
 
 def series_window() -> Window:

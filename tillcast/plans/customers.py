@@ -16,7 +16,7 @@ from tillcast.operators import profiling
 from tillcast.operators.evaluation import ranking_quality
 from tillcast.operators.ordering import running_totals
 from tillcast.operators.sampling import random_split, sample_exact, stratified_split
-from tillcast.session import run_folder
+from tillcast.session import ensure_checkpoint_dir, run_folder
 from tillcast.sources.schemas import RAW_TABLES
 from tillcast.sources.tables import read_raw, write_table
 
@@ -188,13 +188,17 @@ def rfm_frame(lines: DataFrame, approximate: bool = False) -> DataFrame:
     """Recency (whole days from the customer's last purchase to the latest purchase overall plus
     one day), distinct invoices, and total value per customer.
 
-    The reference time is a scalar subquery over the per-customer maxima: no cross join and no
-    driver round trip. ``approximate`` counts invoices with a HyperLogLog++ sketch (1% relative
+    The reference time is a scalar subquery over the stored per-customer maxima: no cross join
+    and no driver round trip. ``approximate`` counts invoices with a HyperLogLog++ sketch (1% relative
     standard error) for tables where exact distinct counts per customer are too costly."""
     invoices = (F.approx_count_distinct("invoice", 0.01).alias("frequency") if approximate
                 else F.count_distinct("invoice").alias("frequency"))
     per_customer = lines.groupBy("customer_id").agg(
         F.max("invoice_date").alias("_last"), invoices, F.sum("value").alias("monetary"))
+    # One row per customer, read twice (per-customer recency and the overall reference time):
+    # stored once so the lines are scanned and aggregated once.
+    ensure_checkpoint_dir(lines.sparkSession)
+    per_customer = per_customer.checkpoint(eager=True)
     reference = per_customer.select(F.max("_last") + F.expr("INTERVAL 1 DAY")).scalar()
     return per_customer.select(
         "customer_id", F.timestamp_diff("DAY", F.col("_last"), reference).alias("recency"),
