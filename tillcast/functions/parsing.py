@@ -17,6 +17,9 @@ DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Day-first dates with two-digit day and month and a four-digit year: 08-11-2017.
 DAY_FIRST_PATTERN = r"^\d{2}-\d{2}-\d{4}$"
 DAY_FIRST_FORMAT = "dd-MM-yyyy"
+# White space removed around values: space, tab, line feed, carriage return, form feed and
+# vertical tab.
+WHITE_SPACE = " \t\n\r\f\x0b"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,13 +28,13 @@ def _col(c: Column | str) -> Column:
 
 def stripped(c: Column | str) -> Column:
     """Remove surrounding white space of any kind (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def strict_date(c: Column | str, fmt: str = DAY_FIRST_FORMAT,
-                pattern: str = DAY_FIRST_PATTERN) -> Column:
+                pattern: str = DAY_FIRST_PATTERN, already_stripped: bool = False) -> Column:
     """Parse a date written exactly as ``fmt``; anything else, or an impossible day, is NULL."""
-    s = stripped(c)
+    s = _col(c) if already_stripped else stripped(c)
     return F.when(s.rlike(pattern), F.try_to_date(s, fmt))
 
 
@@ -41,9 +44,9 @@ def finite_or_null(c: Column | str) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x)
 
 
-def decimal_number(c: Column | str) -> Column:
+def decimal_number(c: Column | str, already_stripped: bool = False) -> Column:
     """Read text as a finite double when it is a plain decimal number; otherwise NULL."""
-    s = stripped(c)
+    s = _col(c) if already_stripped else stripped(c)
     return finite_or_null(F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double")))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import day_of_week
 from tillcast.functions.parsing import (
-    DAY_FIRST_FORMAT, DAY_FIRST_PATTERN, decimal_number, strict_date,
+    DAY_FIRST_FORMAT, DAY_FIRST_PATTERN, decimal_number, strict_date, stripped,
 )
 from tillcast.functions.scoring import absolute_error, percentage_error
 
@@ -28,9 +28,13 @@ FEATURES = ["lag_1", "lag_7", "roll7_mean", "roll28_mean", "dow", "is_weekend"]
 def sales_line_checks(raw: DataFrame, date_col: str = "order_date", amount_col: str = "sales",
                       date_format: str = DAY_FIRST_FORMAT,
                       date_pattern: str = DAY_FIRST_PATTERN) -> DataFrame:
-    """Add ``ds`` (the parsed order day or NULL) and ``amount`` (the parsed sales or NULL)."""
-    return (raw.withColumn("ds", strict_date(date_col, date_format, date_pattern))
-            .withColumn("amount", decimal_number(amount_col)))
+    """Add ``ds`` (the parsed order day or NULL) and ``amount`` (the parsed sales or NULL).
+    Each text is stripped once and the stripped value feeds both its check and its parse."""
+    texts = raw.withColumn("_date_text", stripped(date_col)).withColumn(
+        "_amount_text", stripped(amount_col))
+    return (texts.withColumn("ds", strict_date("_date_text", date_format, date_pattern, True))
+            .withColumn("amount", decimal_number("_amount_text", True))
+            .drop("_date_text", "_amount_text"))
 
 
 def counted_lines(raw: DataFrame, **kwargs) -> DataFrame:
