@@ -13,6 +13,7 @@ from tillcast.plans import reports_sql, sales
 
 
 def _series(spark, values, series_id="S", start=dt.date(2021, 1, 1)):
+    """A made-up daily series with the given values on consecutive days."""
     rows = [(series_id, start + dt.timedelta(days=i), float(v)) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "series_id string, ds date, y double")
 

@@ -13,12 +13,15 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast import __version__
 from tillcast.session import work_folder
 
 
 def model_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Folder of the model ``name`` fitted on the tables in ``tables_dir``."""
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    """Folder of the model ``name`` fitted on the tables in ``tables_dir`` by this version of
+    the library (a new version never picks up a model fitted by an older one)."""
+    key = f"{tables_dir.rstrip('/')}|{__version__}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return work_folder(spark, "models", digest, name)
 
 

@@ -1,8 +1,10 @@
 """Reading raw extracts and writing tables.
 
 Raw inputs arrive as Parquet or as CSV (the retail file in Latin-1). Either way they are read with
-their declared schema. Derived tables are Parquet: replaced whole by a rebuild, appended to by
-logs, merged on keys by upserts (see ``tillcast.sources.upsert``).
+their declared schema. Derived tables are Parquet. A rebuild writes the whole table to a new
+folder (jobs default to a fresh run folder, and the returned DataFrame is the new table); logs are
+appended to; upserts write a new snapshot (see ``tillcast.sources.upsert``). Nothing here
+deletes or overwrites an existing folder.
 """
 
 from __future__ import annotations
@@ -51,9 +53,9 @@ def strip_column_names(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the table at ``path``, replacing an earlier version, and return the
+    """Write ``df`` as a new table at ``path`` (which must not exist yet) and return the
     written table. Reading back cuts the lineage: later steps start from the stored rows."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -73,5 +75,5 @@ def export_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> Non
     """Export a small, ordered result as one CSV file with a header.
 
     ``coalesce(1)`` keeps the order of an ordered input; use it for bounded exports only."""
-    (df.coalesce(1).write.mode("overwrite").option("header", True)
+    (df.coalesce(1).write.mode("errorifexists").option("header", True)
      .option("dateFormat", date_format).csv(path))
