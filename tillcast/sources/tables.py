@@ -77,3 +77,31 @@ def export_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> Non
     ``coalesce(1)`` keeps the order of an ordered input; use it for bounded exports only."""
     (df.coalesce(1).write.mode("errorifexists").option("header", True)
      .option("dateFormat", date_format).csv(path))
+
+
+def series_rows(table: DataFrame, series_id: str, model_version: str | None = None,
+                order: str = "ds") -> DataFrame:
+    """Stored rows of one series (and optionally one model version) in date order. Works on
+    any DataFrame with ``series_id`` (a Parquet table, a catalog table, a JDBC read); the
+    predicates are column expressions, so they reach the scan as pushed filters."""
+    cond = F.col("series_id") == series_id
+    if model_version is not None:
+        cond = cond & (F.col("model_version") == model_version)
+    return table.where(cond).orderBy(order)
+
+
+def create_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Create the feature table, forecast log and metric log under ``folder`` when absent
+    (empty, with their declared schemas); existing tables are left as they are. Returns the
+    table paths by name."""
+    from tillcast.sources.artifacts import path_exists
+    from tillcast.sources.schemas import FORECAST_LOG, METRIC_LOG, SALES_FEATURES
+
+    paths = {}
+    for name, schema in (("features", SALES_FEATURES), ("forecast_log", FORECAST_LOG),
+                         ("metric_log", METRIC_LOG)):
+        path = f"{folder.rstrip('/')}/{name}"
+        if not path_exists(spark, path):
+            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+        paths[name] = path
+    return paths
