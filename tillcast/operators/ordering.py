@@ -43,11 +43,12 @@ def running_totals(df: DataFrame, order: Sequence[Column | str],
     ensure_checkpoint_dir(spark)
     keys = list(partition_by)
     order_cols = [_as_order(c) for c in order]
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_parts, *[F.col(k).asc_nulls_first() for k in keys],
-                                    *order_cols)
-              .withColumn(_PID, F.spark_partition_id())
-              .checkpoint(eager=True))
+    sort_keys = [*[F.col(k).asc_nulls_first() for k in keys], *order_cols]
+    # Without an explicit count, adaptive execution sizes the range partitions to the data;
+    # it only merges adjacent ranges, so partition ids stay in global order.
+    ranged = (df.repartitionByRange(num_partitions, *sort_keys) if num_partitions
+              else df.repartitionByRange(*sort_keys))
+    ranged = ranged.withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
 
     local_w = (Window.partitionBy(_PID, *keys).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
