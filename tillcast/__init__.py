@@ -11,4 +11,4 @@ The package is organised the way the work flows:
 * ``streaming``  Structured Streaming versions of the incremental jobs
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"
