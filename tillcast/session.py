@@ -16,8 +16,13 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "tillcast", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs assume (UTC, adaptive execution)."""
+                  shuffle_partitions: int | None = None,
+                  advisory_partition_size: str = "128m",
+                  max_partition_bytes: str | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs assume: UTC, adaptive execution
+    with partition coalescing and skew-join splitting, and shuffle partitions sized so each
+    holds about ``advisory_partition_size`` (set ``shuffle_partitions`` to roughly the largest
+    shuffle's bytes / that size, so adaptive execution only has to merge, never spill)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -25,10 +30,13 @@ def build_session(app_name: str = "tillcast", master: str | None = None,
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_size)
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if max_partition_bytes:
+        builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark)
     return spark
