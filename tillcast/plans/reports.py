@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.scoring import absolute_error, percentage_error
 from tillcast.operators.timeseries import GLOBAL
 from tillcast.plans.sales import global_features, region_features
-from tillcast.sources.tables import read_raw
+from tillcast.sources.tables import read_raw, stored
 
 MODELS = ("baseline_v1", "xgb_v1")
 MONITOR_VERSION = "monitor_v1"
@@ -100,8 +100,8 @@ def _horizon_forecasts(spark: SparkSession, tables_dir: str, series_id: str,
                        horizon: int) -> tuple[DataFrame, DataFrame]:
     """Actual feature rows of the series and its logged forecasts side by side by model, for
     days ``last + 1`` to ``last + horizon`` (``last`` = the latest actual day)."""
-    actuals = global_features(spark, tables_dir) if series_id == GLOBAL else \
-        region_features(spark, tables_dir).where(F.col("series_id") == series_id)
+    actuals = stored(global_features(spark, tables_dir) if series_id == GLOBAL else
+                     region_features(spark, tables_dir).where(F.col("series_id") == series_id))
     actuals = actuals.withColumn("_last", F.max("ds").over(Window.partitionBy("series_id")))
     last = actuals.groupBy("series_id").agg(F.max("ds").alias("_last"))
     log = read_raw(spark, tables_dir, "forecast_log").where(F.col("series_id") == series_id)

@@ -105,3 +105,13 @@ def create_tables(spark: SparkSession, folder: str) -> dict[str, str]:
             spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
         paths[name] = path
     return paths
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    For a small derived table (such as daily series rows) that a job reads in more than one
+    branch: the large input behind it is then scanned once, and the lineage is cut."""
+    from tillcast.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
