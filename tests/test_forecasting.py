@@ -131,3 +131,14 @@ def test_model_fold_errors_match_brute_force(spark, odd_dir):
             assert g.in_sample == (start + 14 * k + 13 < int(0.8 * n))
             expected += 1
     assert len(got) == expected
+
+
+def test_validation_accuracy_baseline_rows(spark, small_dir):
+    out = fc.forecast_validation_accuracy(spark, small_dir)
+    rows = {(r.series_id, r.model_version): r for r in out.collect()}
+    split = ts.time_split(sales.region_features(spark, small_dir))
+    valid = {r.series_id: r["count"] for r in
+             split.where(F.col("split") == "valid").groupBy("series_id").count().collect()}
+    for sid, n in valid.items():
+        assert rows[(sid, "baseline_v1")].n_rows == n == rows[(sid, "xgb_v1")].n_rows
+        assert rows[(sid, "xgb_v1")].mae >= 0
