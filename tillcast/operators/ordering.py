@@ -88,10 +88,3 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str = "rank",
     """Consecutive 1-based ranks without shared places (ties must be broken by ``order``)."""
     return running_totals(df, order, partition_by=partition_by, position=name,
                           group_rows=group_rows)
-
-
-def top_count(n: Column, fraction_percent: Column | float | int, at_least_one: bool = True) -> Column:
-    """``ceil(n * pct / 100)`` computed exactly in integers, optionally at least 1."""
-    pct = fraction_percent if isinstance(fraction_percent, Column) else F.lit(fraction_percent)
-    k = F.ceil(n * pct / F.lit(100))
-    return F.greatest(F.lit(1), k) if at_least_one else k

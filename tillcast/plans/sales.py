@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.calendar import next_days
 from tillcast.operators import timeseries as ts
 from tillcast.session import run_folder, work_folder
 from tillcast.sources.tables import (
@@ -62,7 +63,7 @@ def baseline_forecast_frame(features: DataFrame, horizon: int = HORIZON_DAYS,
                        F.avg(F.when(F.col("_back") <= window, F.col("y"))).alias("yhat")))
     return per_series.select(
         "series_id",
-        F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("ds"),
+        F.explode(next_days("_last", horizon)).alias("ds"),
         "yhat", F.lit(BASELINE_VERSION).alias("model_version"))
 
 
