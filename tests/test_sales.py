@@ -15,6 +15,7 @@ CASES = [
     (sales.region_backtest_summary, sales_sql.REGION_BACKTEST_SUMMARY_SQL),
     (sales.state_category_backtest, sales_sql.STATE_CATEGORY_BACKTEST_SQL),
     (sales.baseline_forecast, sales_sql.BASELINE_FORECAST_SQL),
+    (sales.feature_upsert_late_lines, sales_sql.FEATURE_UPSERT_LATE_LINES_SQL),
 ]
 
 

@@ -3,29 +3,32 @@
 Every statement reads the raw tables registered as views under their own names.
 """
 
-# Counted sales lines, daily totals per series (GLOBAL plus each region) and lag features.
-SALES_SERIES_CTES = r"""
-lines AS (
+
+def series_ctes(source: str = "store_orders", prefix: str = "") -> str:
+    """CTEs for counted sales lines, daily totals per series (GLOBAL plus each region), lag
+    features and baseline folds, over the relation ``source``; every CTE name gets ``prefix``."""
+    return r"""
+{p}lines AS (
     SELECT regexp_replace(order_date, '^\s+|\s+$', '', 'g') AS d,
            regexp_replace(sales, '^\s+|\s+$', '', 'g') AS s,
            region, state, sub_category
-    FROM store_orders),
-checked AS (
-    SELECT CASE WHEN regexp_full_match(d, '\d{2}-\d{2}-\d{4}')
+    FROM {source}),
+{p}checked AS (
+    SELECT CASE WHEN regexp_full_match(d, '\d{{2}}-\d{{2}}-\d{{4}}')
                 THEN CAST(try_strptime(d, '%d-%m-%Y') AS DATE) END AS ds,
            CASE WHEN regexp_full_match(s, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                  AND isfinite(TRY_CAST(s AS DOUBLE))
                 THEN TRY_CAST(s AS DOUBLE) END AS amount,
            region, state, sub_category
-    FROM lines),
-counted AS (SELECT * FROM checked WHERE ds IS NOT NULL AND amount IS NOT NULL),
-daily AS (
+    FROM {p}lines),
+{p}counted AS (SELECT * FROM {p}checked WHERE ds IS NOT NULL AND amount IS NOT NULL),
+{p}daily AS (
     SELECT 'GLOBAL' AS series_id, ds, sum(amount) AS y, count(*) AS n_lines
-    FROM counted GROUP BY ds
+    FROM {p}counted GROUP BY ds
     UNION ALL
     SELECT region AS series_id, ds, sum(amount) AS y, count(*) AS n_lines
-    FROM counted WHERE region IS NOT NULL GROUP BY region, ds),
-featured AS (
+    FROM {p}counted WHERE region IS NOT NULL GROUP BY region, ds),
+{p}featured AS (
     SELECT series_id, ds, y,
            lag(y, 1) OVER w AS lag_1,
            lag(y, 7) OVER w AS lag_7,
@@ -34,29 +37,32 @@ featured AS (
            CAST(dayofweek(ds) + 1 AS INTEGER) AS dow,
            dayofweek(ds) IN (0, 6) AS is_weekend,
            row_number() OVER w AS rn
-    FROM daily WINDOW w AS (PARTITION BY series_id ORDER BY ds)),
-features AS (SELECT * EXCLUDE (rn) FROM featured WHERE rn > 7),
-indexed AS (
+    FROM {p}daily WINDOW w AS (PARTITION BY series_id ORDER BY ds)),
+{p}features AS (SELECT * EXCLUDE (rn) FROM {p}featured WHERE rn > 7),
+{p}indexed AS (
     SELECT *, CAST(row_number() OVER (PARTITION BY series_id ORDER BY ds) - 1 AS BIGINT) AS i,
            count(*) OVER (PARTITION BY series_id) AS n,
            avg(y) OVER (PARTITION BY series_id ORDER BY ds
                         ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS trail
-    FROM features),
-folded AS (
+    FROM {p}features),
+{p}folded AS (
     SELECT *, CASE WHEN n > 120 THEN 60 ELSE 30 END AS start,
            CAST(floor((i - CASE WHEN n > 120 THEN 60 ELSE 30 END) / 14) AS INTEGER) AS fold
-    FROM indexed),
-fold_rows AS (
-    SELECT * FROM folded WHERE i >= start AND fold < floor((n - start) / 14)),
-fold_scored AS (
+    FROM {p}indexed),
+{p}fold_rows AS (
+    SELECT * FROM {p}folded WHERE i >= start AND fold < floor((n - start) / 14)),
+{p}fold_scored AS (
     SELECT *, first_value(trail) OVER (PARTITION BY series_id, fold ORDER BY i) AS p
-    FROM fold_rows),
-fold_errors AS (
+    FROM {p}fold_rows),
+{p}fold_errors AS (
     SELECT series_id, fold, min(ds) AS window_start, max(ds) AS window_end,
            avg(abs(y - p)) AS mae,
            100 * avg(abs(y - p) / abs(CASE WHEN y = 0 THEN 1 ELSE y END)) AS mape
-    FROM fold_scored GROUP BY series_id, fold)
-"""
+    FROM {p}fold_scored GROUP BY series_id, fold)
+""".format(source=source, p=prefix)
+
+
+SALES_SERIES_CTES = series_ctes()
 
 SALES_CLEAN_COUNTS_SQL = "WITH " + SALES_SERIES_CTES + r"""
 SELECT count(*) AS lines_read,
@@ -123,3 +129,29 @@ STATE_CATEGORY_BACKTEST_SQL = "WITH " + SALES_SERIES_CTES.replace(
     GROUP BY state, sub_category, ds),""") + """
 SELECT series_id, fold, window_start, window_end, mae, mape FROM fold_errors
 """
+
+# Features rebuilt after late lines: run 1 over lines landed before 2022-07-01, run 2 over all
+# lines, run 2 merged into run 1 on (series_id, ds), each key classified.
+_EARLY_CTES = series_ctes(
+    "store_orders WHERE ingested_at < TIMESTAMP '2022-07-01 00:00:00'", prefix="e_")
+
+
+def _differs(a: str, b: str) -> str:
+    return (f"(({a} IS NULL) <> ({b} IS NULL) OR ({a} IS NOT NULL AND {b} IS NOT NULL AND "
+            f"abs({a} - {b}) > 1e-9 * greatest(abs({a}), abs({b}))))")
+
+
+FEATURE_UPSERT_LATE_LINES_SQL = "WITH " + SALES_SERIES_CTES + "," + _EARLY_CTES + """,
+merged AS (
+    SELECT * FROM features
+    UNION ALL
+    SELECT e.* FROM e_features e ANTI JOIN features f USING (series_id, ds))
+SELECT m.series_id, m.ds, m.y, m.lag_1, m.lag_7, m.roll7_mean, m.roll28_mean, m.dow,
+       m.is_weekend,
+       CASE WHEN e.ds IS NULL THEN 'inserted'
+            WHEN """ + " OR ".join(_differs(f"m.{c}", f"e.{c}") for c in (
+                "y", "lag_1", "lag_7", "roll7_mean", "roll28_mean", "dow")) + """
+                 OR m.is_weekend <> e.is_weekend THEN 'updated'
+            ELSE 'same' END AS change
+FROM merged m LEFT JOIN e_features e USING (series_id, ds)
+"""
