@@ -142,3 +142,16 @@ def test_validation_accuracy_baseline_rows(spark, small_dir):
     for sid, n in valid.items():
         assert rows[(sid, "baseline_v1")].n_rows == n == rows[(sid, "xgb_v1")].n_rows
         assert rows[(sid, "xgb_v1")].mae >= 0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_recursive_fixed_matches_sql(spark, request, which):
+    from tillcast.plans import sales_sql
+    tables_dir = request.getfixturevalue(which)
+    assert_matches_sql(fc.recursive_forecast_fixed(spark, tables_dir),
+                       sales_sql.RECURSIVE_FORECAST_FIXED_SQL, tables_dir)
+
+
+def test_pooled_training_counts_match_sql(spark, small_dir):
+    assert_matches_sql(fc.region_forecast_model_train(spark, small_dir),
+                       reports_sql.REGION_FORECAST_MODEL_TRAIN_SQL, small_dir)

@@ -105,3 +105,10 @@ SELECT f.series_id, f.model_version, count(*) AS n_pairs, avg(abs(a.y - f.yhat))
 FROM newest f JOIN features a ON f.series_id = a.series_id AND f.ds = a.ds
 GROUP BY f.series_id, f.model_version
 """
+
+REGION_FORECAST_MODEL_TRAIN_SQL = "WITH " + SALES_SERIES_CTES + """
+SELECT series_id, CAST(floor(0.8 * count(*)) AS BIGINT) AS train_rows,
+       CAST(count(*) - floor(0.8 * count(*)) AS BIGINT) AS valid_rows,
+       'xgb_v1' AS model_version
+FROM features GROUP BY series_id
+"""

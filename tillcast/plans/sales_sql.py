@@ -155,3 +155,24 @@ SELECT m.series_id, m.ds, m.y, m.lag_1, m.lag_7, m.roll7_mean, m.roll28_mean, m.
             ELSE 'same' END AS change
 FROM merged m LEFT JOIN e_features e USING (series_id, ds)
 """
+
+# Recursive 14-day forecast with the fixed predictor 0.4 lag_1 + 0.3 lag_7 + 0.2 roll7_mean
+# + 0.1 roll28_mean, each prediction appended to the history (last 28 values kept).
+RECURSIVE_FORECAST_FIXED_SQL = "WITH RECURSIVE " + SALES_SERIES_CTES + """,
+hist AS (
+    SELECT series_id, max(ds) AS last, list(y ORDER BY ds) AS h FROM features GROUP BY series_id),
+rec(series_id, last, step, h, yhat) AS (
+    SELECT series_id, last, 0, h[greatest(len(h) - 27, 1):], CAST(NULL AS DOUBLE) FROM hist
+    UNION ALL
+    SELECT series_id, last, step + 1,
+           list_append(h, p)[greatest(len(h) + 1 - 27, 1):], p
+    FROM (SELECT series_id, last, step, h,
+                 0.4 * h[len(h)]
+                 + 0.3 * (CASE WHEN len(h) >= 7 THEN h[len(h) - 6] ELSE list_avg(h) END)
+                 + 0.2 * list_avg(h[greatest(len(h) - 6, 1):])
+                 + 0.1 * list_avg(h[greatest(len(h) - 27, 1):]) AS p
+          FROM rec WHERE step < 14))
+SELECT series_id, CAST(last + CAST(step AS INTEGER) AS DATE) AS ds, CAST(step AS INTEGER) AS step,
+       yhat
+FROM rec WHERE step >= 1
+"""
