@@ -20,6 +20,7 @@ CASES = [
     (customers.table_shape, customers_sql.TABLE_SHAPE_SQL),
     (customers.trial_value_counts, customers_sql.TRIAL_VALUE_COUNTS_SQL),
     (customers.experiment_ingest, customers_sql.EXPERIMENT_INGEST_SQL),
+    (customers.subscriber_column_roles, customers_sql.SUBSCRIBER_COLUMN_ROLES_SQL),
 ]
 
 

@@ -173,3 +173,21 @@ EXPERIMENT_INGEST_SQL = "SELECT trial_id, " + ", ".join(
     [_f_number(f"f{i}", False) for i in range(10)] + [_f_number("f10", True),
                                                       _f_number("f11", True)]) + \
     ", treatment, conversion FROM uplift_trials"
+
+# Column roles of the clean subscriber table (total_charges becomes a double when cleaned),
+# with DuckDB type names mapped to Spark's.
+SUBSCRIBER_COLUMN_ROLES_SQL = """
+SELECT column_name,
+       CAST(row_number() OVER (ORDER BY ordinal_position) AS INTEGER) AS ordinal,
+       CASE WHEN column_name = 'total_charges' THEN 'double'
+            WHEN data_type = 'VARCHAR' THEN 'string'
+            WHEN data_type = 'INTEGER' THEN 'int'
+            WHEN data_type = 'BIGINT' THEN 'bigint'
+            WHEN data_type = 'DOUBLE' THEN 'double'
+            WHEN data_type = 'BOOLEAN' THEN 'boolean' END AS data_type,
+       CASE WHEN column_name = 'total_charges'
+              OR data_type IN ('INTEGER', 'BIGINT', 'DOUBLE') THEN 'numeric'
+            ELSE 'categorical' END AS role
+FROM information_schema.columns
+WHERE table_name = 'subscribers' AND column_name NOT IN ('customer_code', 'churn')
+"""
