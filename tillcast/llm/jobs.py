@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import mixture, phrase_index, sharding
+from tillcast.llm import mixture, near_duplicates, phrase_index, sharding
 from tillcast.sources.tables import read_parquet, table_path
 
 
@@ -39,3 +39,10 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies of each document, at 85% of common three-word shingles."""
+    docs = read_parquet(spark, table_path(tables_dir, "documents"))
+    return near_duplicates.near_duplicates(docs, percent=85, width=3).withColumn(
+        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
