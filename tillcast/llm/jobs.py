@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import mixture, near_duplicates, phrase_index, sharding
+from tillcast.llm import mixture, near_duplicates, phrase_index, sharding, toxicity
 from tillcast.sources.tables import read_parquet, table_path
 
+#: Documents with this score or more count as toxic.
+TOXIC_FROM = 0.3
+
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the training mixture takes each document, in words."""
@@ -46,3 +49,15 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_parquet(spark, table_path(tables_dir, "documents"))
     return near_duplicates.near_duplicates(docs, percent=85, width=3).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of each document. A quarter of the ids is held out from training."""
+    docs = read_parquet(spark, table_path(tables_dir, "documents")).select("doc_id", "text")
+    labels = read_parquet(spark, table_path(tables_dir, "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = toxicity.train(docs, labels.where(~held_out).select(
+        "doc_id", F.col("toxic").cast("int").alias("label")))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
