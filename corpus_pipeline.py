@@ -10,11 +10,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import mixture, phrase_index, sharding
+from tillcast.llm import mixture, near_duplicates, phrase_index, sharding, toxicity
+from tillcast.llm.jobs import TOXIC_FROM, toxicity_model
 from tillcast.llm.tables import kept_step
 from tillcast.sources.tables import read_parquet, table_path
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that the toxicity classifier rejects."""
+    return toxicity.without_toxic(docs, toxicity_model(spark, docs, tables_dir), TOXIC_FROM)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document, that of the smallest id, of each group of near copies."""
+    others = near_duplicates.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(kept_step(others, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+
+
 def decontaminate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that repeat ten consecutive words of a benchmark item."""
     items = read_parquet(spark, table_path(tables_dir, "benchmark"))
@@ -33,6 +45,8 @@ def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("drop_toxic", drop_toxic),
+    ("drop_near_copies", drop_near_copies),
     ("decontaminate", decontaminate),
     ("mix", mix),
     ("shard", shard),

@@ -6,10 +6,11 @@ needs are read, so further columns of the inputs, whatever their names, do not m
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import mixture, near_duplicates, phrase_index, sharding, toxicity
+from tillcast.llm import mixture, near_duplicates, phrase_index, sharding, top_k, toxicity
+from tillcast.llm.tables import kept_step
 from tillcast.sources.tables import read_parquet, table_path
 
 #: Documents with this score or more count as toxic.
@@ -51,13 +52,27 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.Model:
+    """The classifier of toxic texts, from the labelled rows of ``docs`` that are not held out."""
+    labels = read_parquet(spark, table_path(tables_dir, "labels")).where(~_held_out())
+    return toxicity.train(docs.select("doc_id", "text"), labels.select(
+        "doc_id", F.col("toxic").cast("int").alias("label")))
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of each document. A quarter of the ids is held out from training."""
-    docs = read_parquet(spark, table_path(tables_dir, "documents")).select("doc_id", "text")
-    labels = read_parquet(spark, table_path(tables_dir, "labels"))
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    model = toxicity.train(docs, labels.where(~held_out).select(
-        "doc_id", F.col("toxic").cast("int").alias("label")))
-    return toxicity.score(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score",
+    docs = read_parquet(spark, table_path(tables_dir, "documents"))
+    return toxicity.score(docs, toxicity_model(spark, docs, tables_dir)).select(
+        "doc_id", _held_out().alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = kept_step(top_k.whole_vectors(
+        read_parquet(spark, table_path(tables_dir, "embeddings"))), "whole-vectors")
+    return top_k.top_k(vectors.where("vec_id % 20 = 0"), vectors)

@@ -116,17 +116,32 @@ def train(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, featu
     return Model(weights, float(fitted.intercept))
 
 
+def _scores(batch: pa.RecordBatch, model: Model, text: str) -> np.ndarray:
+    weights, intercept = model
+    texts, grams = gram_hashes(batch.column(text), weights != 0)
+    sums = intercept + np.bincount(texts, weights[grams], batch.num_rows)
+    return 1 / (1 + np.exp(-np.clip(sums, -40, 40)))
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, score`` of every row of ``docs``, from 0 to 1. NULL and empty texts have no
     n-grams and get the score of the intercept alone."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, intercept = shared.value
         for part in (p for b in batches for p in slices(b, "text")):
-            text, grams = gram_hashes(part.column("text"), weights != 0)
-            sums = intercept + np.bincount(text, weights[grams], part.num_rows)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id"), "score": 1 / (1 + np.exp(-np.clip(sums, -40, 40)))})
+                "doc_id": part.column("doc_id"), "score": _scores(part, shared.value, "text")})
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id long, score double")
+
+
+def without_toxic(docs: DataFrame, model: Model, toxic_from: float, text: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score below ``toxic_from``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, text)):
+            yield part.filter(pa.array(_scores(part, shared.value, text) < toxic_from))
+
+    return docs.mapInArrow(run, docs.schema)
