@@ -1,6 +1,6 @@
 """A distributed positional inverted index, and exact phrase and proximity search in it.
 
-The index is a table of segments. A segment holds the postings of a few megabytes of documents:
+The index is a table of segments. A segment holds the postings of about a megabyte of documents:
 for each term, in order, the places where it occurs, counted over all words of the segment. It is
 stored once and can answer any number of searches. A phrase is found in each segment by itself,
 from the term with the fewest postings there: its places, less the term's offset in the phrase,
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.tables import kept_step
-from tillcast.llm.words import ALPHANUMERIC, hashed_words, slices
+from tillcast.llm.words import ALPHANUMERIC, SLICE, hashed_words, slices
 
 SEGMENT = """doc_ids array<bigint>, doc_starts array<int>, terms array<bigint>,
              term_starts array<int>, places array<int>"""
@@ -35,7 +35,7 @@ def _row(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
 
 
 def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                segment_bytes: int = 4 << 20) -> DataFrame:
+                segment_bytes: int = SLICE) -> DataFrame:
     """The stored index of all words of all documents, one row for each segment."""
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text", segment_bytes)):

@@ -41,8 +41,20 @@ ALPHANUMERIC = _byte_values((_BYTES >= 128) | ((_BYTES >= 48) & (_BYTES <= 57))
                             | ((_BYTES >= 97) & (_BYTES <= 122)))
 
 
-@lru_cache(maxsize=8)
+#: Texts are worked on in slices of so many bytes, which keeps a task's memory small.
+SLICE = 1 << 20
+
+
 def _powers(base: int, n: int) -> np.ndarray:
+    return _slice_powers(base)[:n] if n <= SLICE else _all_powers(base, n)
+
+
+@lru_cache(maxsize=2)
+def _slice_powers(base: int) -> np.ndarray:
+    return _all_powers(base, SLICE)
+
+
+def _all_powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
@@ -63,7 +75,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0]:starts[-1]], starts - starts[0]
 
 
-def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 1 << 21
+def slices(batch: pa.RecordBatch, text: str, most_bytes: int = SLICE
            ) -> Iterator[pa.RecordBatch]:
     """Consecutive rows with at most ``most_bytes`` of text together, or one longer text."""
     lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
@@ -88,10 +100,10 @@ def hashed_words(texts: pa.Array, values: np.ndarray) -> tuple[np.ndarray, np.nd
     first[1:] &= ~inside[:-1] | edge[1:-1]
     last[:-1] &= ~inside[1:] | edge[1:-1]
     begins, ends = np.flatnonzero(first), np.flatnonzero(last)
-    size = 1 << max(21, int(len(data) - 1).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(value * _powers(_BASE, size)[:len(data)], out=sums[1:])
-    hashes = (sums[ends + 1] - sums[begins]) * _powers(_INVERSE, size)[begins]
+    value *= _powers(_BASE, len(data))
+    np.cumsum(value, out=sums[1:])
+    hashes = (sums[ends + 1] - sums[begins]) * _powers(_INVERSE, len(data))[begins]
     return mix(hashes), np.searchsorted(begins, starts)
 
 
