@@ -15,12 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.tables import kept_step
-from tillcast.llm.words import slices, text_bytes
+from tillcast.llm.words import SLICE, slices, text_bytes
+from tillcast.session import run_folder
 
 #: Lengths of the n-grams, and the bits of their hashes.
 LENGTHS, BITS = (4, 5), 21
@@ -77,7 +77,7 @@ def train(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, featu
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << BITS), np.int64)
-        for part in (p for b in batches for p in slices(b, "text")):
+        for part in (p for b in batches for p in slices(b, "text", SLICE // 4)):
             text, grams = gram_hashes(part.column("text"))
             label = part.column("label").to_numpy()[text]
             for k in (0, 1):
@@ -90,29 +90,28 @@ def train(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, featu
     chosen = (examples.mapInArrow(count, "gram long, no long, yes long").groupBy("gram")
               .agg(F.sum("no").alias("no"), F.sum("yes").alias("yes"))
               .select("gram", F.log(p / q).alias("ratio"), ((p - q) ** 2 / (mean * (1.0001 - mean))).alias("tells"))
-              .orderBy(F.desc("tells"), "gram").limit(features).toPandas())
-    ratios = np.zeros(1 << BITS)
-    ratios[chosen.gram] = chosen.ratio
-    number = np.zeros(1 << BITS, np.int64)
-    number[chosen.gram] = np.arange(len(chosen))
+              .orderBy(F.desc("tells"), "gram").limit(features).toPandas().sort_values("gram"))
+    grams, ratios = chosen.gram.to_numpy(), chosen.ratio.to_numpy()
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in slices(b, "text")):
-            text, grams = gram_hashes(part.column("text"), ratios != 0)
-            cuts = np.searchsorted(text, np.arange(1, part.num_rows))
-            yield pa.RecordBatch.from_pydict({
-                "label": part.column("label").cast(pa.float64()),
-                "grams": pa.array(np.split(grams, cuts), pa.list_(pa.int64()))})
-
-    @F.udf(VectorUDT())
-    def vector(grams):
-        return Vectors.sparse(len(chosen), sorted((int(number[g]), float(ratios[g])) for g in grams))
-
-    scaled = examples.mapInArrow(scale, "label double, grams array<long>").select(
-        "label", vector("grams").alias("features"))
+        wanted = np.zeros(1 << BITS, bool)
+        wanted[grams] = True
+        for part in (p for b in batches for p in slices(b, "text", SLICE // 4)):
+            text, found = gram_hashes(part.column("text"), wanted)
+            at = np.searchsorted(grams, found)
+            entries = [f"{k + 1}:{ratios[k]:.6g}" for k in at.tolist()]
+            cuts = np.searchsorted(text, np.arange(part.num_rows + 1))
+            yield pa.RecordBatch.from_pydict({"value": [
+                " ".join([str(label), *entries[low:high]]) for label, low, high
+                in zip(part.column("label").to_pylist(), cuts, cuts[1:])]})
+
+    # Sparse vectors come from Spark's reader of sparse examples, one line of text each.
+    path = run_folder(docs.sparkSession, "scaled-examples")
+    examples.mapInArrow(scale, "value string").write.text(path)
+    scaled = (docs.sparkSession.read.format("libsvm").option("numFeatures", len(grams)).load(path))
     fitted = LogisticRegression(maxIter=60, regParam=regularization, standardization=False).fit(scaled)
     weights = np.zeros(1 << BITS, np.float32)
-    weights[chosen.gram] = fitted.coefficients.toArray() * chosen.ratio
+    weights[grams] = fitted.coefficients.toArray() * ratios
     return Model(weights, float(fitted.intercept))
 
 
@@ -129,7 +128,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in slices(b, "text")):
+        for part in (p for b in batches for p in slices(b, "text", SLICE // 4)):
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"), "score": _scores(part, shared.value, "text")})
 
@@ -141,7 +140,7 @@ def without_toxic(docs: DataFrame, model: Model, toxic_from: float, text: str =
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in slices(b, text)):
+        for part in (p for b in batches for p in slices(b, text, SLICE // 4)):
             yield part.filter(pa.array(_scores(part, shared.value, text) < toxic_from))
 
     return docs.mapInArrow(run, docs.schema)
