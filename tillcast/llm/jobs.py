@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import mixture, near_duplicates, phrase_index, sharding, top_k, toxicity
+from tillcast.llm import (
+    language_model, mixture, near_duplicates, page_text, phrase_index, sharding, surrogates, top_k,
+    toxicity,
+)
 from tillcast.llm.tables import kept_step
 from tillcast.sources.tables import read_parquet, table_path
 
@@ -76,3 +79,24 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = kept_step(top_k.whole_vectors(
         read_parquet(spark, table_path(tables_dir, "embeddings"))), "whole-vectors")
     return top_k.top_k(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely the words of each document are under a bigram model of all documents."""
+    docs = read_parquet(spark, table_path(tables_dir, "documents"))
+    return language_model.backoff_scores(docs).withColumn(
+        "mean_log_score", F.col("log_score") / F.nullif("n_words", F.lit(0)))
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates. The secret key comes from the
+    session setting ``spark.tillcast.surrogateKey``."""
+    docs = read_parquet(spark, table_path(tables_dir, "documents")).select("doc_id", "text")
+    key = spark.conf.get("spark.tillcast.surrogateKey", "surrogates")
+    return surrogates.replace_personal_data(docs, key.encode())
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_parquet(spark, table_path(tables_dir, "pages"))
+    return page_text.extract(pages).withColumn("n_chars", F.length("text").cast("bigint"))
