@@ -21,7 +21,7 @@ from tillcast.llm.tables import free_names, kept_step
 #: What counts as an entity, for Java's regular expressions: e-mail addresses, IPv4 addresses,
 #: phone numbers with a country code, card numbers, access keys, names after a title.
 ENTITY = "|".join([
-    r"[\p{L}0-9._%+-]+@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+",
+    r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]++(?:\.[\p{L}0-9-]+)+",
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]?\d)",
     r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)",
     r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
