@@ -58,8 +58,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def pair_rows(docs: DataFrame, part: int, parts: int) -> DataFrame:
-    """``doc_id, pair, first, second, n``: the different pairs of each document whose hash falls
-    into this part."""
+    """``pair, entry``: the different pairs of each document whose hash falls into this part. An
+    entry is one array of document, first word, second word and number, so that the counts and the
+    join with them read the same shuffled rows."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (p for b in batches for p in slices(b, "text")):
             text, first, second = _text_pairs(piece.column("text"))
@@ -70,34 +71,39 @@ def pair_rows(docs: DataFrame, part: int, parts: int) -> DataFrame:
             new[1:] = (np.diff(text[order]) > 0) | (pair[order][1:] != pair[order][:-1])
             at = np.flatnonzero(new)
             some = order[at]
+            ids = piece.column("doc_id").take(pa.array(text[some])).to_numpy()
+            entry = np.stack([ids, first[some].view(np.int64), second[some].view(np.int64),
+                              np.diff(np.append(at, len(order)))], axis=1)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": piece.column("doc_id").take(pa.array(text[some])),
-                "pair": pair[some].view(np.int64), "first": first[some].view(np.int64),
-                "second": second[some].view(np.int64), "n": np.diff(np.append(at, len(order)))})
+                "pair": pair[some].view(np.int64),
+                "entry": pa.ListArray.from_arrays(
+                    pa.array(np.arange(len(some) + 1, dtype=np.int32) * 4), pa.array(entry.ravel()))})
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        pairs, "doc_id long, pair long, first long, second long, n long")
+        pairs, "pair long, entry array<long>")
 
 
 def _scored_part(docs: DataFrame, counts: DataFrame, total: int, part: int, parts: int,
                  backoff: float) -> DataFrame:
     """``doc_id, n_words, log_score`` over the pairs of one part."""
     rows = pair_rows(docs, part, parts).repartition("pair")
+    doc_id, first, second, n = (F.element_at("entry", k) for k in range(1, 5))
     pairs = rows.groupBy("pair").agg(
-        F.sum("n").alias("times"), F.min("first").alias("first"), F.min("second").alias("second"))
+        F.sum(n).alias("times"), F.min(first).alias("first"), F.min(second).alias("second"))
     seen = F.col("times") > 1
     scored = (pairs.withColumn("word", F.when(seen, F.col("first")).otherwise(F.col("second")))
               .join(counts, "word").select("pair", F.when(seen, F.log(F.col("times") / F.col("n")))
                                            .otherwise(F.log(backoff * F.col("n") / float(max(total, 1))))
                                            .alias("score")))
-    return rows.join(scored, "pair").groupBy("doc_id").agg(
-        F.sum("n").alias("n_words"), F.sum(F.col("n") * F.col("score")).alias("log_score"))
+    return rows.join(scored, "pair").groupBy(doc_id.alias("doc_id")).agg(
+        F.sum(n).alias("n_words"), F.sum(n * F.col("score")).alias("log_score"))
 
 
-def backoff_scores(docs: DataFrame, parts: int = 8, backoff: float = 0.4) -> DataFrame:
+def backoff_scores(docs: DataFrame, parts: int = 6, backoff: float = 0.4) -> DataFrame:
     """``doc_id, n_words, log_score`` (natural logarithm, summed over the words) for each id of
     ``docs``. Texts that are NULL or empty have no words and score 0; rows that share an id are
-    one document."""
+    one document, and rows without an id are not scored."""
+    docs = docs.where("doc_id is not null")
     counts = kept_step(word_counts(docs), "word-counts")
     total = counts.where(F.col("word") != int(START)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     sums = [docs.select(F.col("doc_id").cast("bigint"), F.lit(0).cast("bigint").alias("n_words"),
