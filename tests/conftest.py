@@ -28,7 +28,7 @@ def spark():
     if not session.sparkContext.getCheckpointDir() and not session.conf.get(
             "spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="tillcast-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

@@ -61,9 +61,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="tillcast-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
     sc.setCheckpointDir(folder)
-    return folder
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_folder(spark: SparkSession, *parts: str) -> str:
