@@ -2,12 +2,14 @@
 
 A model fitted on a set of input tables is kept under a folder derived from those tables, so the
 jobs that score with it (backtests, forecasts, scoring) load the model the training job saved
-instead of fitting their own. Metadata travels beside the model as a JSON table.
+instead of fitting their own. Every training run saves a new version, which the scoring jobs then load; metadata
+travels beside the model as a JSON table.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
@@ -33,32 +35,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _ready_versions(spark: SparkSession, folder: str) -> list[str]:
+    if not path_exists(spark, f"{folder}/ready"):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/ready")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in fs.listStatus(path))
+
+
 def saved_model(spark: SparkSession, folder: str) -> PipelineModel | None:
-    if path_exists(spark, f"{folder}/model/metadata"):
-        return PipelineModel.load(f"{folder}/model")
-    return None
+    """The newest complete version of the model in ``folder``, if there is one."""
+    versions = _ready_versions(spark, folder)
+    return PipelineModel.load(f"{folder}/{versions[-1]}/model") if versions else None
 
 
-def save_model(model: PipelineModel, folder: str, metadata: DataFrame | None = None) -> None:
-    """Save a fitted pipeline (and its metadata rows); an existing model is never replaced."""
-    model.write().save(f"{folder}/model")
+def save_model(spark: SparkSession, model: PipelineModel, folder: str,
+               metadata: DataFrame | None = None) -> str:
+    """Save a fitted pipeline, with its metadata rows, as a new version and return its folder.
+    Readers see the version once all of it is written; earlier versions stay."""
+    version = f"{time.time_ns():020d}"
+    model.write().save(f"{folder}/{version}/model")
     if metadata is not None:
-        metadata.write.mode("errorifexists").json(f"{folder}/metadata")
+        metadata.write.mode("errorifexists").json(f"{folder}/{version}/metadata")
+    ready = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/ready/{version}")
+    ready.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(ready).close()
+    return f"{folder}/{version}"
 
 
 def load_or_fit(spark: SparkSession, folder: str,
                 fit: Callable[[], PipelineModel]) -> PipelineModel:
-    """The model saved in ``folder``, fitting and saving it first when there is none."""
-    model = saved_model(spark, folder)
-    if model is not None:
-        return model
-    model = fit()
-    try:
-        save_model(model, folder)
-    except Exception:
-        # Another job saved the same model meanwhile: use the saved one.
-        existing = saved_model(spark, folder)
-        if existing is None:
-            raise
-        return existing
-    return PipelineModel.load(f"{folder}/model")
+    """The newest model saved in ``folder``, fitting and saving it first when there is none."""
+    if not _ready_versions(spark, folder):
+        save_model(spark, fit(), folder)
+    return saved_model(spark, folder)
