@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import hmac
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.tables import free_names, kept_step
@@ -28,6 +29,9 @@ ENTITY = "|".join([
     r"(?<![A-Z0-9])AKIA[A-Z0-9]{16}(?![A-Z0-9])",
     r"(?<!\p{L})(?:Mrs?|Ms|Herr|Frau|Mme|Señora?|Г-н|Г-жа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"])
 
+#: Every entity holds a digit, an @ or one of these; most texts hold none and are not searched.
+SIGNS = ("AKIA", "Mr", "Ms", "Herr", "Frau", "Mme", "Señor", "Г-")
+
 #: Titles of women, and given names by script and gender.
 FEMALE = ("Mrs", "Ms", "Frau", "Mme", "Señora", "Г-жа")
 NAMES = {("latin", True): ["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"],
@@ -125,8 +129,11 @@ def replace_personal_data(docs: DataFrame, key: bytes, replaced: str = "n_replac
     are moved to meet their surrogates.
     """
     found, known, same = free_names(docs, "entities_found", "entities_known", "entities_of")
+    may_hold = reduce(Column.__or__, [F.contains(F.col(text), F.lit(s)) for s in SIGNS],
+                      F.col(text).rlike("[0-9@]"))
     marked = docs.withColumn(found, F.coalesce(
-        F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>")))
+        F.when(may_hold, F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0))),
+        F.array().cast("array<string>")))
     clean, private = marked.where(F.size(found) == 0), marked.where(F.size(found) > 0)
     pairs = kept_step(private.select(F.col(doc_id).alias(same), F.explode(F.array_distinct(found)).alias("entity")),
                       "document-entities")
