@@ -41,7 +41,8 @@ def strict_date(c: Column | str, fmt: str = DAY_FIRST_FORMAT,
 def finite_or_null(c: Column | str) -> Column:
     """NaN and infinities become NULL; other values are kept."""
     x = _col(c)
-    return F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x)
+    # NaN sorts above infinity, so one comparison refuses both.
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
 def decimal_number(c: Column | str, already_stripped: bool = False) -> Column:

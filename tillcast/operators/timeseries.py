@@ -47,13 +47,15 @@ def daily_totals(lines: DataFrame, series: str | Column | None = "region",
                  include_global: bool = True) -> DataFrame:
     """``series_id, ds, y, n_lines`` per series and day with at least one line.
 
-    ``series`` gives each line's own series (NULL: the line belongs to no such series). With
+    ``series`` gives each line's own series (NULL: the line belongs to no such series); None asks for
+    the GLOBAL series alone. With
     ``include_global`` every line also counts in the GLOBAL series. Both groupings come from one
     scan and one shuffle (grouping sets), each with map-side partial aggregation.
     """
-    key = F.lit(None).cast("string") if series is None else (
-        F.col(series) if isinstance(series, str) else series)
-    keyed = lines.select(key.alias("_series"), "ds", "amount")
+    if series is None:
+        whole = lines.groupBy("ds").agg(F.sum("amount").alias("y"), F.count(F.lit(1)).alias("n_lines"))
+        return whole.select(F.lit(GLOBAL).alias("series_id"), "ds", "y", "n_lines")
+    keyed = lines.select((F.col(series) if isinstance(series, str) else series).alias("_series"), "ds", "amount")
     if not include_global:
         per_key = keyed.where(F.col("_series").isNotNull()).groupBy("_series", "ds").agg(
             F.sum("amount").alias("y"), F.count(F.lit(1)).alias("n_lines"))
@@ -136,9 +138,10 @@ def baseline_fold_errors(features: DataFrame, horizon: int = FOLD_ROWS) -> DataF
     return fold_errors(scored, "p")
 
 
-def fold_errors(scored: DataFrame, prediction: str) -> DataFrame:
+def fold_errors(scored: DataFrame, prediction: str, *more: Column) -> DataFrame:
+    """Bounds and errors of each series' folds, and whatever ``more`` aggregates of their rows."""
     return (scored.groupBy("series_id", "fold").agg(
         F.min("ds").alias("window_start"),
         F.max("ds").alias("window_end"),
         F.avg(absolute_error("y", prediction)).alias("mae"),
-        (F.avg(percentage_error("y", prediction)) * 100).alias("mape")))
+        (F.avg(percentage_error("y", prediction)) * 100).alias("mape"), *more))

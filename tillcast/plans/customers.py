@@ -18,7 +18,7 @@ from tillcast.operators.ordering import running_totals
 from tillcast.operators.sampling import random_split, sample_exact, stratified_split
 from tillcast.session import ensure_checkpoint_dir, run_folder
 from tillcast.sources.schemas import RAW_TABLES
-from tillcast.sources.tables import read_raw, write_table
+from tillcast.sources.tables import read_raw, replace_table
 
 KEY = "customer_code"
 LABEL_SOURCE = "churn"
@@ -70,7 +70,7 @@ def feature_columns(df: DataFrame, exclude=(KEY, LABEL_SOURCE, "label")) -> list
 def subscriber_clean(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Clean the subscriber file and write the clean table (replacing an earlier one)."""
     out_path = out_path or f"{run_folder(spark, 'subscribers')}/clean"
-    return write_table(clean_subscribers(spark, tables_dir), out_path)
+    return replace_table(clean_subscribers(spark, tables_dir), out_path)
 
 
 def churn_label_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,7 +214,7 @@ def retail_rfm(spark: SparkSession, tables_dir: str, approximate: bool = False)
 def retail_rfm_build(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Build the RFM table and write it (replacing an earlier one)."""
     out_path = out_path or f"{run_folder(spark, 'rfm')}/rfm"
-    return write_table(retail_rfm(spark, tables_dir), out_path)
+    return replace_table(retail_rfm(spark, tables_dir), out_path)
 
 
 def rfm_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,7 +274,7 @@ def experiment_ingest(spark: SparkSession, tables_dir: str, out_path: str | None
         cleaned = running_totals(cleaned, ["trial_id"], position="_pos").where(
             F.col("_pos") <= cap).drop("_pos")
     out_path = out_path or f"{run_folder(spark, 'experiment')}/clean"
-    return write_table(cleaned, out_path)
+    return replace_table(cleaned, out_path)
 
 
 def trial_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tillcast.functions.calendar import next_days
 from tillcast.operators import timeseries as ts
 from tillcast.session import run_folder, work_folder
 from tillcast.sources.tables import (
-    append_rows, export_csv, read_raw, strip_column_names, with_write_time, write_table,
+    append_rows, export_csv, read_raw, stored, with_write_time, write_table,
 )
 from tillcast.sources.upsert import merge_on_keys
 
@@ -30,8 +30,7 @@ SAMPLE_DAYS = 200
 # ---------------------------------------------------------------- building blocks
 
 def sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw sales file with its declared schema and stripped column names."""
-    return strip_column_names(read_raw(spark, tables_dir, "store_orders"))
+    return read_raw(spark, tables_dir, "store_orders")
 
 
 def region_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +83,7 @@ def sales_clean_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_daily_ingest(spark: SparkSession, tables_dir: str, sample_path: str | None = None,
                        sample_days: int = SAMPLE_DAYS) -> DataFrame:
     """GLOBAL daily sales; also exports the earliest ``sample_days`` days as a CSV sample."""
-    daily = global_daily(spark, tables_dir).select("series_id", "ds", "y")
+    daily = stored(global_daily(spark, tables_dir).select("series_id", "ds", "y"))
     sample_path = sample_path or run_folder(spark, "daily_sales_sample")
     export_csv(daily.orderBy("ds").limit(sample_days), sample_path)
     return daily
@@ -217,11 +216,12 @@ def forecast_log_path(spark: SparkSession) -> str:
 
 def baseline_backtest_run(spark: SparkSession, tables_dir: str,
                           metric_log: str | None = None, run_id: str | None = None,
-                          run_time: dt.datetime | None = None) -> DataFrame:
+                          run_time: dt.datetime | None = None,
+                          features: DataFrame | None = None) -> DataFrame:
     """Backtest the GLOBAL baseline, append its fold rows to the metric log, and save the run
     summary and the baseline description beside the run."""
     run_id = run_id or str(uuid.uuid4())
-    folds = ts.baseline_fold_errors(global_features(spark, tables_dir))
+    folds = ts.baseline_fold_errors(features or global_features(spark, tables_dir))
     rows = with_write_time(folds.select(
         F.lit(run_id).alias("run_id"), "series_id", "window_start", "window_end", "mae", "mape",
         F.lit(BASELINE_VERSION).alias("model_version")), "created_at", run_time)

@@ -2,14 +2,13 @@
 
 A model fitted on a set of input tables is kept under a folder derived from those tables, so the
 jobs that score with it (backtests, forecasts, scoring) load the model the training job saved
-instead of fitting their own. Every training run saves a new version, which the scoring jobs then load; metadata
-travels beside the model as a JSON table.
+instead of fitting their own. Every training run saves a new version, which the scoring jobs then
+load; metadata travels beside the model as a JSON table.
 """
 
 from __future__ import annotations
 
 import hashlib
-import time
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast import __version__
 from tillcast.session import work_folder
+from tillcast.sources.versions import current_version, mark_ready, new_version
 
 
 def model_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -27,44 +27,27 @@ def model_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
     return work_folder(spark, "models", digest, name)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def _ready_versions(spark: SparkSession, folder: str) -> list[str]:
-    if not path_exists(spark, f"{folder}/ready"):
-        return []
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/ready")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(f.getPath().getName() for f in fs.listStatus(path))
-
-
 def saved_model(spark: SparkSession, folder: str) -> PipelineModel | None:
     """The newest complete version of the model in ``folder``, if there is one."""
-    versions = _ready_versions(spark, folder)
-    return PipelineModel.load(f"{folder}/{versions[-1]}/model") if versions else None
+    version = current_version(spark, folder)
+    return PipelineModel.load(f"{version}/model") if version else None
 
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str,
                metadata: DataFrame | None = None) -> str:
     """Save a fitted pipeline, with its metadata rows, as a new version and return its folder.
     Readers see the version once all of it is written; earlier versions stay."""
-    version = f"{time.time_ns():020d}"
-    model.write().save(f"{folder}/{version}/model")
+    version = new_version(folder)
+    model.write().save(f"{version}/model")
     if metadata is not None:
-        metadata.write.mode("errorifexists").json(f"{folder}/{version}/metadata")
-    ready = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/ready/{version}")
-    ready.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(ready).close()
-    return f"{folder}/{version}"
+        metadata.write.mode("errorifexists").json(f"{version}/metadata")
+    mark_ready(spark, version)
+    return version
 
 
 def load_or_fit(spark: SparkSession, folder: str,
                 fit: Callable[[], PipelineModel]) -> PipelineModel:
     """The newest model saved in ``folder``, fitting and saving it first when there is none."""
-    if not _ready_versions(spark, folder):
+    if current_version(spark, folder) is None:
         save_model(spark, fit(), folder)
     return saved_model(spark, folder)

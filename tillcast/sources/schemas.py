@@ -1,7 +1,7 @@
 """Declared schemas of the raw inputs and the tables the jobs write.
 
-Reading with a declared schema keeps a job from depending on type inference, and makes a
-missing or retyped column fail at the scan rather than deep inside a plan.
+The declared types keep a job from depending on type inference, and make a retyped column fail when
+the input is read rather than deep inside a plan.
 """
 
 from __future__ import annotations

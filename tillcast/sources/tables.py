@@ -1,10 +1,10 @@
 """Reading raw extracts and writing tables.
 
-Raw inputs arrive as Parquet or as CSV (the retail file in Latin-1). Either way they are read with
-their declared schema. Derived tables are Parquet. A rebuild writes the whole table to a new
-folder (jobs default to a fresh run folder, and the returned DataFrame is the new table); logs are
-appended to; upserts write a new snapshot (see ``tillcast.sources.upsert``). Nothing here
-deletes or overwrites an existing folder.
+Raw inputs arrive as Parquet or as CSV (the retail file in Latin-1). Either way the file says which
+columns there are, and their declared schema says of what type. Derived tables are Parquet. A
+rebuild writes a new version of the whole table, which readers then take; logs are appended to;
+upserts write a new snapshot (see ``tillcast.sources.upsert``). Nothing here deletes or overwrites
+an existing folder.
 """
 
 from __future__ import annotations
@@ -13,11 +13,17 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType, DateType, NullType, NumericType, StringType, StructField, StructType, TimestampNTZType,
+    TimestampType,
+)
 
 from tillcast.sources.schemas import RAW_TABLES
+from tillcast.sources.versions import current_version, mark_ready, new_version, path_exists
 
 LATIN_1 = "ISO-8859-1"
+#: Extracts whose CSV files are not in UTF-8.
+CSV_ENCODINGS = {"retail_lines": LATIN_1}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -42,9 +48,43 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.csv(path)
 
 
+def _fits(found: DataType, declared: DataType) -> bool:
+    """Whether a column of one type can stand for a column declared with the other."""
+    numbers, times = NumericType, (DateType, TimestampType, TimestampNTZType)
+    return (found == declared or isinstance(found, NullType)
+            or isinstance(found, numbers) and isinstance(declared, (numbers, StringType))
+            or isinstance(found, times) and isinstance(declared, times))
+
+
+def with_declared_types(df: DataFrame, declared: StructType) -> DataFrame:
+    """The columns of ``df`` with surrounding white space taken off their names, and those that
+    ``declared`` names in their declared types. Further columns stay, and missing ones stay
+    missing, so a job that needs one fails by its name. A type that cannot stand for the declared
+    one raises ``TypeError``."""
+    types = {f.name: f.dataType for f in declared}
+    df = strip_column_names(df)
+    columns = []
+    for f in df.schema:
+        want = types.get(f.name, f.dataType)
+        if not _fits(f.dataType, want):
+            raise TypeError(f"column {f.name} is {f.dataType.simpleString()}, "
+                            f"expected {want.simpleString()}")
+        column = F.col(f"`{f.name}`")
+        columns.append(column if f.dataType == want else column.cast(want).alias(f.name))
+    return df.select(*columns)
+
+
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the raw inputs, from ``<folder>/<name>.parquet``, with its declared schema."""
-    return read_parquet(spark, table_path(folder, name), RAW_TABLES[name])
+    """One of the raw inputs: ``<folder>/<name>.parquet``, or ``<name>.csv`` where only that
+    exists. Its columns are those of the file, see ``with_declared_types``."""
+    declared, path, text = RAW_TABLES[name], table_path(folder, name), f"{folder.rstrip('/')}/{name}.csv"
+    if not path_exists(spark, path) and path_exists(spark, text):
+        encoding = CSV_ENCODINGS.get(name, "UTF-8")
+        header = spark.read.option("header", True).option("encoding", encoding).csv(text).columns
+        types = {f.name: f.dataType for f in declared}
+        schema = StructType([StructField(c, types.get(c.strip(), StringType())) for c in header])
+        return strip_column_names(read_csv(spark, text, schema, encoding))
+    return with_declared_types(read_parquet(spark, path), declared)
 
 
 def strip_column_names(df: DataFrame) -> DataFrame:
@@ -59,6 +99,23 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new content of the table at ``path`` and return it as written. Readers
+    (``current_table``) see it once it is complete; earlier versions stay on disk."""
+    version = new_version(path)
+    written = write_table(df, version)
+    mark_ready(df.sparkSession, version)
+    return written
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """What ``replace_table`` last wrote at ``path``."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no table has been written at {path}")
+    return spark.read.parquet(version)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append to a log table; existing rows are never rewritten."""
     df.write.mode("append").parquet(path)
@@ -94,7 +151,6 @@ def create_tables(spark: SparkSession, folder: str) -> dict[str, str]:
     """Create the feature table, forecast log and metric log under ``folder`` when absent
     (empty, with their declared schemas); existing tables are left as they are. Returns the
     table paths by name."""
-    from tillcast.sources.artifacts import path_exists
     from tillcast.sources.schemas import FORECAST_LOG, METRIC_LOG, SALES_FEATURES
 
     paths = {}
