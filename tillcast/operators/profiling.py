@@ -1,8 +1,9 @@
 """Column profiles: describe with exact or approximate quartiles, missing counts, value counts.
 
-Exact quartiles need ordered values. Rather than collecting a column into one task, values are
-numbered per column by the distributed ranking operator, and only the at most two rows around
-each quartile position are kept for interpolation.
+Exact quartiles need ordered values. Rather than collecting a column into one task, rows are
+counted per distinct value, so that a very common value is one row, and the counts are summed in
+order by the distributed ranking operator. Only the at most two values around each quartile
+position are kept for interpolation.
 """
 
 from __future__ import annotations
@@ -34,24 +35,26 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
-    ranked = running_totals(values, [F.col("value").asc()], partition_by=["column_name"],
-                            position="_pos", group_rows="_n")
-    idx = F.col("_pos") - 1
-    wanted = F.lit(False)
-    for q in QUARTILES:
-        at = (F.col("_n") - 1) * F.lit(q)
-        wanted = wanted | (idx == F.floor(at)) | (idx == F.ceil(at))
-    near = ranked.where(wanted)
-    quarts = []
+    distinct = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_rows"))
+    ranked = running_totals(distinct, [F.col("value").asc()], partition_by=["column_name"],
+                            sums=[("_rows", "_upto")])
+
+    def holds(place):
+        return (place >= F.col("_upto") - F.col("_rows")) & (place < F.col("_upto"))
+
+    wanted, quarts = F.lit(False), []
     for q in QUARTILES:
-        at = (F.col("_n") - 1) * F.lit(q)
+        at = (F.col("count") - 1) * F.lit(q)
         lo, hi = F.floor(at), F.ceil(at)
-        lo_v = F.max(F.when(idx == lo, F.col("value")))
-        hi_v = F.max(F.when(idx == hi, F.col("value")))
+        wanted = wanted | holds(lo) | holds(hi)
+        lo_v = F.max(F.when(holds(lo), F.col("value")))
+        hi_v = F.max(F.when(holds(hi), F.col("value")))
         frac = F.first(at - lo)
         quarts.append((lo_v + (hi_v - lo_v) * frac).alias(f"p{int(q * 100)}"))
-    quartiles = near.groupBy("column_name").agg(*quarts)
-    return basics.join(quartiles, "column_name", "left").select(
+    # One row per profiled column.
+    near = ranked.join(F.broadcast(basics), "column_name").where(wanted)
+    return near.groupBy("column_name").agg(
+        *[F.first(c).alias(c) for c in ("count", "mean", "std", "min", "max")], *quarts).select(
         "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
