@@ -189,9 +189,10 @@ def rfm_frame(lines: DataFrame, approximate: bool = False) -> DataFrame:
     one day), distinct invoices, and total value per customer.
 
     The reference time is a scalar subquery over the stored per-customer maxima: no cross join
-    and no driver round trip. ``approximate`` counts invoices with a HyperLogLog++ sketch (1% relative
-    standard error) for tables where exact distinct counts per customer are too costly."""
-    invoices = (F.approx_count_distinct("invoice", 0.01).alias("frequency") if approximate
+    and no driver round trip. ``approximate`` counts invoices with a HyperLogLog sketch (below 1%
+    relative standard error) for tables where exact distinct counts per customer are too costly.
+    The sketch starts small, so customers with few invoices cost little."""
+    invoices = (F.hll_sketch_estimate(F.hll_sketch_agg("invoice", 14)).alias("frequency") if approximate
                 else F.count_distinct("invoice").alias("frequency"))
     per_customer = lines.groupBy("customer_id").agg(
         F.max("invoice_date").alias("_last"), invoices, F.sum("value").alias("monetary"))
