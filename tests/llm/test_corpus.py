@@ -147,6 +147,15 @@ def test_wrappers_separate_template_from_content():
     assert page_text.main_text(None) == page_text.main_text("") == ""
 
 
+def test_classes_do_not_hide_the_story():
+    story = "<div class='entry-header'><h1>T</h1></div><p>a</p><div class='share-links'>s</div>"
+    for page in (f"<body class='has-sidebar'><article>{story}</article></body>",
+                 f"<article class='post comments-open'>{story}</article>",
+                 f"<div class='with-sidebar'><main id='nav-target'>{story}</main></div>"):
+        assert page_text.main_text(page) == "T\na"
+    assert page_text.main_text("<div class='site-header'>x</div><p>a</p>") == "a"
+
+
 def test_pages_without_html_or_url(spark):
     pages = spark.createDataFrame([(1, None, "<p>x</p>"), (2, "http://h/1", None)],
                                   "page_id long, url string, html string")

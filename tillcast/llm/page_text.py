@@ -31,6 +31,11 @@ LEFT_OUT = frozenset("aside button dialog footer form head header iframe menu na
 MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|"
                    r"disqus|footer|header|menu|nav\w*|newsletter|notices?|popup|promo\w*|related|"
                    r"respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])")
+#: Names that tell what a page has or allows beside this element, such as ``has-sidebar``.
+STATES = re.compile(r"(?<!\S)(?:(?:has|with|without|no|is)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled))(?!\S)")
+HEADER = re.compile(r"(?<![^\s_-])header(?![^\s_-])")
+#: Elements that hold the text where there are any. These and the whole page are not judged by class.
+STORY = frozenset(("article", "main"))
 #: A start tag that ends open elements of these kinds, as HTML allows their end tags to be left out.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -68,8 +73,12 @@ class _Builder(HTMLParser):
                     break
                 if self.open[k].tag not in INLINE:
                     break
-        skip = tag in LEFT_OUT and not (tag == "header" and any(n.tag == "article" for n in self.open))
-        node = Node(tag, skip or bool(marks and MARKS.search(marks)))
+        in_story = any(n.tag in STORY for n in self.open)
+        skip = tag in LEFT_OUT and not (tag == "header" and in_story)
+        if marks and not skip and tag not in STORY and tag not in ("html", "body"):
+            marks = STATES.sub(" ", marks)
+            skip = bool(MARKS.search(HEADER.sub(" ", marks) if in_story else marks))
+        node = Node(tag, skip)
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
