@@ -162,6 +162,16 @@ def test_pages_without_html_or_url(spark):
     assert {r.page_id: r.text for r in page_text.extract(pages).collect()} == {1: "x", 2: ""}
 
 
+def test_template_is_left_out_of_articles_too(spark):
+    story = lambda k: f"story {k} " + " ".join(f"s{k}x{i}" for i in range(30))
+    html = [f"<article><p>Read us daily</p><p>{story(k)}</p>{'<p>more</p>' * (k == 3)}</article>" for k in range(8)]
+    html += [f"<article>teaser {k}</article><div><p>{story(k)}</p></div>" for k in (8, 9)]
+    pages = spark.createDataFrame([(k, "http://h/", h) for k, h in enumerate(html)],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract(pages).collect()}
+    assert got == {k: ("" if k < 8 else f"teaser {k}\n") + story(k) + "\nmore" * (k == 3) for k in range(10)}
+
+
 def test_derived_records_refer_to_their_source(spark):
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>Hello</p>"
     rows = spark.createDataFrame([("<urn:uuid:1>", "http://h/", None, block), ("<urn:uuid:2>", None, None, None)],

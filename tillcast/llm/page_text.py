@@ -1,11 +1,12 @@
 """The main text of web pages, with wrappers induced from pages of the same host.
 
-A wrapper is what the pages of a host have in common. It comes from a few pages of the host: their
-element trees are aligned by simple tree matching, which pairs the children of matched elements in
-order so that most elements are paired. Matched elements with the same text everywhere are the
-template; those whose text varies are slots for content. A page is aligned with its host's
-wrapper, template text is left out, and so are parts that are never main text by their element
-or class. An ``article`` or ``main`` element, where there is one, holds the whole text.
+A wrapper is the element tree that the pages of a host have in common. It comes from a few pages:
+their trees are aligned by simple tree matching, which pairs the children of matched elements in
+order so that most elements, and most equal texts, are paired. Every page is then aligned with
+its host's wrapper, which tells the place of each line of text. A line that recurs at one place is
+the host's template and left out, also inside an article. So are parts that are never main text by
+their element or class. ``article`` and ``main`` elements are a hint: they are taken for the whole
+text if they hold much of what is left.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ import json
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.tables import kept_step
@@ -41,20 +43,28 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+#: Elements nested deeper than this become siblings.
+DEEPEST = 200
+#: A wrapper tells so many children of an element apart; further ones count as one place.
+WIDEST = 100
+#: The part of a page's text that article and main elements hold at least where they are the story.
+STORY_SHARE = 1 / 3
+#: A line is template if it is on this part of a host's pages, and on two at least.
+TEMPLATE_SHARE = 0.1
+
+
 class Node:
-    """An element: its name, whether it is never main text, and its texts and elements in order."""
+    """An element: its name, whether it is never main text, and its texts and elements in order.
+    ``lines`` fills in the checksums of its own lines and the block elements below it."""
 
-    __slots__ = ("tag", "skip", "parts")
+    __slots__ = ("tag", "skip", "parts", "texts", "children")
 
     def __init__(self, tag: str, skip: bool = False):
-        self.tag, self.skip, self.parts = tag, skip, []
+        self.tag, self.skip, self.parts, self.texts, self.children = tag, skip, [], [], []
 
     def elements(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
 
-    def own_text(self) -> str:
-        return " ".join(" ".join(p for p in self.parts if isinstance(p, str)).split())
-
 
 class _Builder(HTMLParser):
     def __init__(self):
@@ -79,6 +89,8 @@ class _Builder(HTMLParser):
             marks = STATES.sub(" ", marks)
             skip = bool(MARKS.search(HEADER.sub(" ", marks) if in_story else marks))
         node = Node(tag, skip)
+        if len(self.open) > DEEPEST:
+            self.open.pop()
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -101,15 +113,65 @@ def parse(html: str) -> Node:
     return builder.open[0]
 
 
-def align(a: list, b: list[Node], tag, below) -> list[tuple[int, int]]:
-    """Pairs of two lists of elements, in order, with the greatest sum of matched elements.
-    ``tag`` names an element of ``a``, ``below`` counts the matches within a pair."""
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i, x in enumerate(a):
+def lines(root: Node) -> list[tuple[Node, bool, str]]:
+    """Each line of text, with its block element and whether that is in an article or main."""
+    pieces: list[tuple[Node, bool, list[str]]] = [(root, False, [])]
+
+    def read(node: Node, block: Node, story: bool) -> None:
+        for part in node.parts:
+            if isinstance(part, str):
+                pieces[-1][2].append(part)
+            elif part.tag == "br":
+                pieces[-1][2].append(" ")
+            elif part.skip:
+                continue
+            elif part.tag in INLINE:
+                read(part, block, story)
+            else:
+                inside = story or part.tag in STORY
+                block.children.append(part)
+                pieces.append((part, inside, []))
+                read(part, part, inside)
+                pieces.append((block, story, []))
+
+    read(root, root, False)
+    out = [(node, story, " ".join("".join(texts).split())) for node, story, texts in pieces]
+    out = [line for line in out if line[2]]
+    for node, _, text in out:
+        node.texts.append(crc32(text.encode()))
+    return out
+
+
+def _best(a: list, b: list[Node], known: dict) -> list[list[int]]:
+    best = [[0] * (len(b) + 1)]
+    for x in a:
+        above, row = best[-1], [0]
         for j, y in enumerate(b):
-            pair = best[i][j] + below(x, y) if tag(x) == y.tag else 0
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], pair)
-    pairs, i, j = [], len(a), len(b)
+            most = above[j + 1] if above[j + 1] > row[j] else row[j]
+            if x[0] == y.tag:
+                pair = above[j] + _matches(x, y, known)
+                most = pair if pair > most else most
+            row.append(most)
+        best.append(row)
+    return best
+
+
+def _matches(wrapper: list, node: Node, known: dict) -> int:
+    """Matched elements and equal texts of two trees with equal roots, these included."""
+    pair = id(wrapper), id(node)
+    if pair not in known:
+        same = 1 if wrapper[1] and any(t in wrapper[1] for t in node.texts) else 0
+        below = _best(wrapper[2], node.children, known)[-1][-1] if wrapper[2] and node.children else 0
+        known[pair] = 1 + same + below
+    return known[pair]
+
+
+def align(a: list, b: list[Node], known: dict) -> dict[int, int]:
+    """For elements of ``b`` their partners in ``a``, parts of a wrapper, in order and with the
+    greatest sum of matches. ``known`` keeps the matches of pairs."""
+    if not a or not b:
+        return {}
+    best, pairs, i, j = _best(a, b, known), {}, len(a), len(b)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -117,86 +179,70 @@ def align(a: list, b: list[Node], tag, below) -> list[tuple[int, int]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs.append((i, j))
-    return pairs[::-1]
+            pairs[j] = i
+    return pairs
 
 
 def _tree(node: Node) -> list:
-    """A page as a wrapper: ``[tag, text, children]``; whole articles are slots from the start."""
-    inner = [] if node.tag in ("article", "main") else node.elements()
-    return [node.tag, node.own_text() if node.tag not in ("article", "main") else None,
-            [_tree(n) for n in inner if not n.skip]]
-
-
-def _matches(wrapper: list, node: Node) -> int:
-    """Matched elements of two trees with equal roots, this one included."""
-    children = [n for n in node.elements() if not n.skip]
-    if not wrapper[2] or not children:
-        return 1
-    pairs = align(wrapper[2], children, lambda w: w[0], _matches)
-    return 1 + sum(_matches(wrapper[2][i], children[j]) for i, j in pairs)
-
-
-def merge(wrapper: list, node: Node) -> list:
-    """The part of ``wrapper`` that ``node`` has too; text that differs becomes a slot (None)."""
-    children = [n for n in node.elements() if not n.skip]
-    pairs = align(wrapper[2], children, lambda w: w[0], _matches)
-    return [wrapper[0], wrapper[1] if wrapper[1] == node.own_text() else None,
-            [merge(wrapper[2][i], children[j]) for i, j in pairs]]
+    """A page as a wrapper: ``[tag, checksums of its lines, children]``."""
+    return [node.tag, list(node.texts), [_tree(n) for n in node.children[:WIDEST]]]
+
+
+def merge(wrapper: list, node: Node, known: dict) -> None:
+    """Add to ``wrapper`` what only ``node`` has, in its place."""
+    pairs = align(wrapper[2], node.children, known)
+    room, children, at = WIDEST - len(wrapper[2]), [], 0
+    for j, child in enumerate(node.children):
+        if j in pairs:
+            merge(wrapper[2][pairs[j]], child, known)
+            children += wrapper[2][at:pairs[j] + 1]
+            at = pairs[j] + 1
+        elif room > 0:
+            children.append(_tree(child))
+            room -= 1
+    wrapper[1] += node.texts
+    wrapper[2] = children + wrapper[2][at:]
 
 
 def induce(pages: list[str]) -> list:
-    """The wrapper of a host from some of its pages. One page has no template yet."""
-    wrapper = _tree(parse(pages[0]))
-    for page in pages[1:]:
-        wrapper = merge(wrapper, parse(page))
-    return wrapper if len(set(pages)) > 1 else ["html", None, []]
-
-
-def _drop_template(wrapper: list, node: Node) -> None:
-    if wrapper[1]:
-        if wrapper[1] == node.own_text():
-            node.parts = node.elements()
-    children = [n for n in node.elements() if not n.skip] if wrapper[2] else []
-    for i, j in align(wrapper[2], children, lambda w: w[0], _matches):
-        _drop_template(wrapper[2][i], children[j])
-
-
-def _articles(node: Node) -> list[Node]:
-    if node.skip:
+    """The wrapper of a host from some of its pages; equal pages count once."""
+    wrapper = ["html", [], []]
+    for page in dict.fromkeys(pages):
+        root = parse(page)
+        lines(root)
+        merge(wrapper, root, {})
+    return wrapper
+
+
+def placed_lines(html: str | None, wrapper: list | None) -> list[tuple[str, bool, str, bool]]:
+    """Each line of a page: its place in the wrapper, whether it is in an article or main, its
+    text, and whether several of the pages that the wrapper comes from have it there."""
+    if not html:
         return []
-    return [node] if node.tag in ("article", "main") else [a for n in node.elements() for a in _articles(n)]
+    root, known, places = parse(html), {}, {}
+    found = lines(root)
 
+    def place(part: list, node: Node, at: str) -> None:
+        places[id(node)] = at, part[1]
+        pairs = align(part[2], node.children, known)
+        for j, child in enumerate(node.children):
+            if j in pairs:
+                place(part[2][pairs[j]], child, f"{at}/{pairs[j]}")
+            else:
+                place(["", [], []], child, f"{at}/{child.tag}")
 
-def _blocks(node: Node, blocks: list[list[str]]) -> None:
-    for part in node.parts:
-        if isinstance(part, str):
-            blocks[-1].append(part)
-        elif part.tag == "br":
-            blocks[-1].append(" ")
-        elif not part.skip:
-            inline = part.tag in INLINE
-            if not inline:
-                blocks.append([])
-            _blocks(part, blocks)
-            if not inline:
-                blocks.append([])
+    place(wrapper or ["html", [], []], root, "")
+    return [(places[id(node)][0], story, text, places[id(node)][1].count(crc32(text.encode())) > 1)
+            for node, story, text in found]
 
 
 def main_text(html: str | None, wrapper: list | None = None) -> str:
-    """The main text, one line for each block."""
-    if not html:
-        return ""
-    root = parse(html)
-    found = _articles(root)
-    if not found and wrapper:
-        _drop_template(wrapper, root)
-    blocks: list[list[str]] = [[]]
-    for node in found or [root]:
-        blocks.append([])
-        _blocks(node, blocks)
-    lines = (" ".join("".join(b).split()) for b in blocks)
-    return "\n".join(line for line in lines if line)
+    """The main text of one page, one line for each block, without the lines that several of the
+    pages behind ``wrapper`` share."""
+    left = [(story, text) for _, story, text, shared in placed_lines(html, wrapper) if not shared]
+    story = [text for inside, text in left if inside]
+    whole = sum(map(len, story)) >= STORY_SHARE * sum(len(text) for _, text in left)
+    return "\n".join(story if whole else [text for _, text in left])
 
 
 def host(url) -> F.Column:
@@ -218,24 +264,61 @@ def host_wrappers(pages: DataFrame, sample: int = 6) -> DataFrame:
                      .mapInArrow(run, "host string, wrapper string"), "wrappers")
 
 
-def extract(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``). Pages without
-    html or without main text have an empty text; pages without a URL share one wrapper."""
-    wrappers = host_wrappers(pages)
-
+def _lines_of_pages(pages: DataFrame) -> DataFrame:
+    """``page_id, url, host`` and, for the lines of each page, arrays of ``lines``, their
+    ``sizes``, whether they are ``inside`` an article, and ``keys`` of their place and text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list] = {}
         for part in (p for b in batches for p in slices(b, "html")):
-            texts = []
+            found = []
             for html, wrapper in zip(part.column("html").to_pylist(), part.column("wrapper").to_pylist()):
                 if wrapper and wrapper not in known:
-                    if len(known) > 1000:
+                    if len(known) > 100:
                         known.clear()
                     known[wrapper] = json.loads(wrapper)
-                texts.append(main_text(html, known.get(wrapper)))
-            yield pa.RecordBatch.from_pydict({"page_id": part.column("page_id"),
-                                              "url": part.column("url"), "text": pa.array(texts, pa.string())})
+                found.append(placed_lines(html, known.get(wrapper)))
+            column = lambda k, kind: pa.array([[line[k] for line in page] for page in found], pa.list_(kind))
+            yield pa.RecordBatch.from_pydict({
+                **{c: part.column(c) for c in ("page_id", "url", "host")}, "places": column(0, pa.string()),
+                "inside": column(1, pa.bool_()), "lines": column(2, pa.string())})
+
+    placed = (pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
+              .join(host_wrappers(pages), "host", "left")
+              .select(F.col("page_id").cast("bigint"), "url", "host", "html", "wrapper")
+              .mapInArrow(run, "page_id long, url string, host string, places array<string>, "
+                               "inside array<boolean>, lines array<string>"))
+    return kept_step(placed.select(
+        "page_id", "url", "host", "inside", "lines", F.transform("lines", F.length).alias("sizes"),
+        F.zip_with("places", "lines", lambda place, line: F.xxhash64(place, line)).alias("keys")), "page-lines")
+
+
+def _recurring(found: DataFrame, totals: DataFrame, name: str) -> DataFrame:
+    """``host`` and an array ``name`` of the keys that recur in ``found`` (``host, key, n``), given
+    the ``total`` of each host. An array has few keys for each line of a page, whatever the host."""
+    return kept_step(found.where("n > 1").join(totals, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("total"))
+                     .groupBy("host").agg(F.collect_list("key").alias(name)), name)
+
 
-    return (pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
-            .join(wrappers, "host", "left").select(F.col("page_id").cast("bigint"), "url", "html", "wrapper")
-            .mapInArrow(run, "page_id long, url string, text string"))
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``host, template``: keys of the lines that recur over all pages of a host."""
+    found = pages.select("host", F.explode(F.array_distinct("keys")).alias("key")).groupBy("host", "key")
+    return _recurring(found.agg(F.count("*").alias("n")),
+                      pages.groupBy("host").agg(F.count("*").alias("total")), "template")
+
+
+def _size(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("bigint"), lambda total, line: total + line["sizes"])
+
+
+def extract(pages: DataFrame) -> DataFrame:
+    """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``). Pages without
+    html or without main text have an empty text; pages without a URL count as one host."""
+    placed = _lines_of_pages(pages)
+    template = F.coalesce("template", F.array().cast("array<bigint>"))
+    left = placed.join(host_templates(placed), "host", "left").select("page_id", "url", F.filter(
+        F.arrays_zip("keys", "inside", "sizes", "lines"),
+        lambda line: ~F.array_contains(template, line["keys"])).alias("left"))
+    story = left.withColumn("story", F.filter("left", lambda line: line["inside"]))
+    whole = _size(F.col("story")) >= STORY_SHARE * _size(F.col("left"))
+    return story.select("page_id", "url", F.array_join(
+        F.when(whole, F.col("story.lines")).otherwise(F.col("left.lines")), "\n").alias("text"))

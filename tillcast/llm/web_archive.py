@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillcast.llm.page_text import LEFT_OUT, Node, _blocks, parse
+from tillcast.llm.page_text import LEFT_OUT, Node, lines, parse
 from tillcast.llm.words import slices
 
 RECORD = """warc_type string, record_id string, refers_to string, concurrent_to string,
@@ -58,11 +58,9 @@ def plain_text(headers: dict[str, str], payload: bytes) -> str:
         text = payload.decode("utf-8", "replace")
     if "html" not in headers.get("content-type", "html"):
         return text
-    root, blocks = parse(text), [[]]
+    root = parse(text)
     _show_all(root)
-    _blocks(root, blocks)
-    lines = (" ".join("".join(b).split()) for b in blocks)
-    return "\n".join(line for line in lines if line)
+    return "\n".join(line for _, _, line in lines(root))
 
 
 def derived_records(record_id: str, uri: str | None, date: str | None, block: bytes | None) -> list[dict]:
