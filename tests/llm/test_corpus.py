@@ -172,6 +172,17 @@ def test_template_is_left_out_of_articles_too(spark):
     assert got == {k: ("" if k < 8 else f"teaser {k}\n") + story(k) + "\nmore" * (k == 3) for k in range(10)}
 
 
+def test_copies_of_a_story_are_not_its_template(spark):
+    story = lambda k: " ".join(f"s{k}x{i}" for i in range(30)) + f"</p><p>end of {k}"
+    html = [f"<p>Our site</p><p>{story(max(k, 8))}</p><p>day {k}</p>" for k in range(12)]
+    rows = [(k, "http://h/", h) for k, h in enumerate(html)]
+    rows += [(k + 20, "http://copies/", h) for k, h in enumerate(html[:8])]
+    got = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(
+        rows, "page_id long, url string, html string")).collect()}
+    assert all(got[k] == story(max(k, 8)).replace("</p><p>", "\n") + f"\nday {k}" for k in range(12))
+    assert all(story(8).replace("</p><p>", "\n") in got[k + 20] for k in range(8))
+
+
 def test_derived_records_refer_to_their_source(spark):
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>Hello</p>"
     rows = spark.createDataFrame([("<urn:uuid:1>", "http://h/", None, block), ("<urn:uuid:2>", None, None, None)],

@@ -3,9 +3,9 @@
 A wrapper is the element tree that the pages of a host have in common. It comes from a few pages:
 their trees are aligned by simple tree matching, which pairs the children of matched elements in
 order so that most elements, and most equal texts, are paired. Every page is then aligned with
-its host's wrapper, which tells the place of each line of text. A line that recurs at one place is
-the host's template and left out, also inside an article. So are parts that are never main text by
-their element or class. ``article`` and ``main`` elements are a hint: they are taken for the whole
+its host's wrapper, which tells the place of each line of text. A line that recurs at one place with
+different stories is the host's template and left out, also inside an article; what only copies of
+one story share is not. Parts that are never main text by their element or class are left out too. ``article`` and ``main`` elements are a hint: they are taken for the whole
 text if they hold much of what is left.
 """
 
@@ -49,8 +49,10 @@ DEEPEST = 200
 WIDEST = 100
 #: The part of a page's text that article and main elements hold at least where they are the story.
 STORY_SHARE = 1 / 3
-#: A line is template if it is on this part of a host's pages, and on two at least.
+#: A line is template if this part of a host's pages has it, and this part of its stories, two at least.
 TEMPLATE_SHARE = 0.1
+#: Pages that differ in less than this part of their text from what recurs can be copies of one story.
+OWN_SHARE = 1 / 4
 
 
 class Node:
@@ -266,7 +268,8 @@ def host_wrappers(pages: DataFrame, sample: int = 6) -> DataFrame:
 
 def _lines_of_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, host`` and, for the lines of each page, arrays of ``lines``, their
-    ``sizes``, whether they are ``inside`` an article, and ``keys`` of their place and text."""
+    ``sizes``, whether they are ``inside`` an article, ``keys`` of their place and text, and ``texts``,
+    keys of their text alone."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list] = {}
         for part in (p for b in batches for p in slices(b, "html")):
@@ -289,6 +292,7 @@ def _lines_of_pages(pages: DataFrame) -> DataFrame:
                                "inside array<boolean>, lines array<string>"))
     return kept_step(placed.select(
         "page_id", "url", "host", "inside", "lines", F.transform("lines", F.length).alias("sizes"),
+        F.transform("lines", lambda line: F.xxhash64(line)).alias("texts"),
         F.zip_with("places", "lines", lambda place, line: F.xxhash64(place, line)).alias("keys")), "page-lines")
 
 
@@ -299,17 +303,33 @@ def _recurring(found: DataFrame, totals: DataFrame, name: str) -> DataFrame:
                      .groupBy("host").agg(F.collect_list("key").alias(name)), name)
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """``host, template``: keys of the lines that recur over all pages of a host."""
-    found = pages.select("host", F.explode(F.array_distinct("keys")).alias("key")).groupBy("host", "key")
-    return _recurring(found.agg(F.count("*").alias("n")),
-                      pages.groupBy("host").agg(F.count("*").alias("total")), "template")
-
-
 def _size(lines: Column) -> Column:
     return F.aggregate(lines, F.lit(0).cast("bigint"), lambda total, line: total + line["sizes"])
 
 
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``host, template``: keys of the lines that recur over all pages of a host in different stories.
+
+    A page's story is known by its longest line that does not recur. Where nearly all of a page
+    recurs, as in copies with another date or advert, it is known by its longest line of all.
+    """
+    keys = pages.select("host", F.explode(F.array_distinct("keys")).alias("key"))
+    common = _recurring(keys.groupBy("host", "key").agg(F.count("*").alias("n")),
+                        pages.groupBy("host").agg(F.count("*").alias("total")), "common")
+    # Hosts without recurring lines have no template.
+    known = pages.select("host", "keys", F.arrays_zip("sizes", "texts", "keys").alias("all")).join(common, "host")
+    own = F.filter("all", lambda line: ~F.array_contains("common", line["keys"]))
+    longest = lambda lines: F.array_max(F.transform(lines, lambda x: F.struct(x["sizes"], x["texts"])))["texts"]
+    told = known.withColumn("own", own).select(
+        "host", F.array_intersect("keys", "common").alias("keys"),
+        F.when(_size(F.col("own")) >= OWN_SHARE * _size(F.col("all")), longest(F.col("own")))
+        .otherwise(longest(F.col("all"))).alias("story")).where("story is not null")
+    in_stories = told.select("host", "story", F.explode("keys").alias("key")).distinct()
+    return _recurring(in_stories.groupBy("host", "key").agg(F.count("*").alias("n")),
+                      told.select("host", "story").distinct().groupBy("host").agg(F.count("*").alias("total")),
+                      "template")
+
+
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``). Pages without
     html or without main text have an empty text; pages without a URL count as one host."""
