@@ -138,6 +138,13 @@ def test_surrogates_are_consistent_and_distinct(spark, empty):
     assert surrogates.replace_personal_data(empty, b"k").count() == 0
 
 
+def test_every_address_gets_another_one():
+    # Addresses made up for the test: letters of many scripts, and one without any letter or digit to draw.
+    for entity in ("李雷@例子.com", "محمد@مثال.com", "é@ß.com", "_@-.com"):
+        drawn = [surrogates.surrogate(entity, b"k", attempt) for attempt in range(4)]
+        assert len(set(drawn)) == 4 and entity not in drawn[1:]
+
+
 def test_wrappers_separate_template_from_content():
     page = lambda body: f"<body><div><p>Our site</p></div><div><p>{body}</p></div></body>"
     wrapper = page_text.induce([page("first"), page("second"), page("third")])

@@ -10,8 +10,9 @@ A surrogate that equals another one, or an entity of the corpus, is drawn again.
 from __future__ import annotations
 
 import hmac
+import unicodedata
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,13 +43,20 @@ NAMES = {("latin", True): ["Anna", "Clara", "Elena", "Julia", "Laura", "Maria",
 ALPHABETS = [("a", "z"), ("A", "Z"), ("а", "я"), ("А", "Я"), ("α", "ω"), ("Α", "Ω")]
 
 
+@lru_cache(maxsize=1 << 12)
+def _letters_near(block: int, kind: str) -> str:
+    """The letters of one kind, such as small ones, among the 128 characters of a block."""
+    return "".join(c for c in map(chr, range(block << 7, block + 1 << 7)) if unicodedata.category(c) == kind)
+
+
 def _luhn_digit(digits: str) -> str:
     total = sum(sum(divmod(int(d) * (2 if k % 2 == 0 else 1), 10)) for k, d in enumerate(reversed(digits)))
     return str(-total % 10)
 
 
 def surrogate(entity: str, key: bytes, attempt: int) -> str:
-    """A replacement of the same kind and form, always the same for one key and attempt."""
+    """A replacement of the same kind and form, always the same for one key and attempt. Each
+    further attempt adds a character to addresses, names and phone numbers, so that one is free."""
     draws = iter(int.from_bytes(hmac.digest(key, f"{attempt}/{k}/{entity}".encode(), "sha256"))
                  for k in range(1 << 30))
     pool = [0]
@@ -65,6 +73,9 @@ def surrogate(entity: str, key: bytes, attempt: int) -> str:
         for low, high in ALPHABETS:
             if low <= c <= high:
                 return chr(ord(low) + draw(ord(high) - ord(low) + 1)).replace("΢", "Σ")
+        if c.isalpha():
+            near = _letters_near(ord(c) >> 7, unicodedata.category(c))
+            return near[draw(len(near))]
         return c
 
     title, space, name = entity.partition(" ")
@@ -73,16 +84,17 @@ def surrogate(entity: str, key: bytes, attempt: int) -> str:
         given = NAMES[script, title.rstrip(".") in FEMALE]
         first, *rest = name.split(" ")
         # A drawn family name keeps the number of different names large.
-        return " ".join([title, given[draw(len(given))], *("".join(map(like, r)) for r in rest or [first])])
+        return " ".join([title, given[draw(len(given))], *("".join(map(like, r)) for r in rest or [first]),
+                         ]) + "".join(like("a" if script == "latin" else "а") for _ in range(attempt))
     if "@" in entity:
         local, _, domain = entity.partition("@")
         host, dot, top = domain.partition(".")
-        return "".join(map(like, local)) + "@" + "".join(map(like, host)) + dot + top
+        return "".join(map(like, local + "a" * attempt)) + "@" + "".join(map(like, host)) + dot + top
     if entity.count(".") == 3:
-        return ".".join(str(1 + draw(254)) for _ in range(4))
+        return ".".join(str(1 + draw(254 if attempt < 3 else 999)) for _ in range(4))
     if entity[0] == "+":
         code = len(entity) - len(entity.lstrip("+0123456789"))
-        return entity[:min(code, 4)] + "".join(map(like, entity[min(code, 4):]))
+        return entity[:min(code, 4)] + "".join(map(like, entity[min(code, 4):] + "0" * attempt))
     if entity.startswith("AKIA"):
         return "AKIA" + "".join(map(like, entity[4:]))
     out = entity[0] + "".join(map(like, entity[1:-1]))
