@@ -138,6 +138,20 @@ def test_surrogates_are_consistent_and_distinct(spark, empty):
     assert surrogates.replace_personal_data(empty, b"k").count() == 0
 
 
+def test_spellings_and_later_mentions_share_a_surrogate(spark):
+    # Names, addresses and numbers made up for the test.
+    text = ("Mr. John Smith|Mr. Smith|Smith|John|+1 (555) 555-0101|+1 555 555 0101|A.b@Mail.com|a.b@mail.com"
+            "|(555) 555-0102|555-555-0102|030 1234567|2024-01-15|Smithson")
+    docs = spark.createDataFrame([(1, text), (2, "Smith")], "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(docs, b"test key").collect()}
+    full, titled, family, given, p1, p2, m1, m2, l1, l2, l3, *rest = got[1].text.split("|")
+    assert full == f"Mr. {given} {family}" and titled == f"Mr. {family}" and family != "Smith" and given != "John"
+    digits = lambda s: re.sub(r"\D", "", s)
+    assert digits(p1) == digits(p2) != "15555550101" and m1 == m2 != "a.b@mail.com"
+    assert digits(l1) == digits(l2) != "5555550102" and l3 != "030 1234567"
+    assert rest == ["2024-01-15", "Smithson"] and got[1].n_replaced == 11 and got[2].text == "Smith"
+
+
 def test_every_address_gets_another_one():
     # Addresses made up for the test: letters of many scripts, and one without any letter or digit to draw.
     for entity in ("李雷@例子.com", "محمد@مثال.com", "é@ß.com", "_@-.com"):
