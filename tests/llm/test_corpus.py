@@ -1,7 +1,9 @@
 """Corpus operations on small rows built here (all texts are made up for the tests), against
 brute force, round trips or stated rules."""
 
+import gzip
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -213,3 +215,18 @@ def test_derived_records_refer_to_their_source(spark):
     assert text.block == "Hello" and text.concurrent_to == about.record_id and len(got) == 4
     assert text.source_digest == web_archive.digest(b"<p>Hello</p>")
     assert text.source_headers == {"content-type": "text/html"}
+
+
+def test_encoded_payloads_are_read_as_text():
+    page = b"<p>Hello</p>"
+    chunked = lambda data: b"5\r\n" + data[:5] + b"\r\n%x\r\n" % (len(data) - 5) + data[5:] + b"\r\n0\r\n\r\n"
+    raw = zlib.compressobj(wbits=-15)
+    for head, payload in {b"Content-Encoding: gzip": gzip.compress(page), b"Content-Encoding: deflate": zlib.compress(page),
+                          b"Content-Encoding:  deflate": raw.compress(page) + raw.flush(),
+                          b"Transfer-Encoding: chunked": chunked(page), b"Content-Encoding:  gzip": page,
+                          b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip": chunked(gzip.compress(page))}.items():
+        block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n" + head + b"\r\n\r\n" + payload
+        text, _ = web_archive.derived_records("<urn:uuid:1>", None, None, block)
+        assert text["block"] == "Hello" and text["source_digest"] == web_archive.digest(payload)
+    for head in ({"content-type": "image/png"}, {"content-type": "text/html", "content-encoding": "br"}):
+        assert web_archive.plain_text(head, b"\x89PNG\r\n") == ""

@@ -3,7 +3,9 @@
 For each HTTP response record, two further records are built: ``conversion``, the page as plain
 text, and ``metadata``, what is known of the response. Both refer to the response by its
 identifier, carry its target and date, and name each other. Digests are SHA-1 in base 32, as web
-archives write them; those of the response are recomputed from its bytes.
+archives write them; those of the response are recomputed from its bytes as stored. For the text,
+chunks are joined and gzip or deflate is undone. A response whose type holds no text, such as an
+image, or whose encoding cannot be undone, has an empty conversion record.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,6 +30,10 @@ RECORD = """warc_type string, record_id string, refers_to string, concurrent_to
 UNSEEN = LEFT_OUT & {"head", "script", "style", "template", "title", "noscript", "svg", "object", "iframe"}
 
 
+#: Content types that hold text; a response without a type is read as a page.
+TEXT_TYPE = re.compile(r"\s*(?:$|;|text/|[^;]*(?:html|xml|json|javascript|ecmascript|yaml)\b)", re.I)
+
+
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -49,14 +56,68 @@ def _show_all(node: Node) -> None:
         _show_all(n)
 
 
+def _joined_chunks(data: bytes) -> bytes:
+    """The content of a chunked body, also of one cut off; bodies stored without chunks stay."""
+    out, at = [], 0
+    while True:
+        end = data.find(b"\r\n", at)
+        size = re.fullmatch(rb"\s*([0-9a-fA-F]+)\s*(?:;.*)?", data[at:end]) if end >= 0 else None
+        if not size:
+            return b"".join(out) if out else data
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(out)
+        out.append(data[end + 2:end + 2 + length])
+        at = end + 4 + length
+
+
+def _inflated(data: bytes, bits: int) -> bytes | None:
+    """What can be read of compressed data, None if it is not in this format."""
+    out, rest = [], data
+    while rest:
+        member = zlib.decompressobj(bits)
+        try:
+            for k in range(0, len(rest), 1 << 14):
+                out.append(member.decompress(rest[k:k + (1 << 14)]))
+                if member.eof:
+                    rest = member.unused_data + rest[k + (1 << 14):]
+                    break
+            else:
+                break
+        except zlib.error:
+            break
+    return b"".join(out) if any(out) or rest is not data else None
+
+
+def content(headers: dict[str, str], payload: bytes) -> bytes:
+    """The payload without its transfer and content encodings; empty for unknown encodings."""
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        payload = _joined_chunks(payload)
+    encodings = f"{headers.get('content-encoding', '')},{headers.get('transfer-encoding', '')}".lower()
+    for name in reversed([e.strip() for e in encodings.split(",")]):
+        if name in ("gzip", "x-gzip"):
+            # Archives may keep the header of a body that they stored unpacked.
+            payload = (_inflated(payload, 31) or b"") if payload[:2] == b"\x1f\x8b" else payload
+        elif name == "deflate":
+            plain = _inflated(payload, 15)
+            plain = _inflated(payload, -15) if plain is None else plain
+            payload = payload if plain is None else plain
+        elif name not in ("", "identity", "chunked"):
+            return b""
+    return payload
+
+
 def plain_text(headers: dict[str, str], payload: bytes) -> str:
     """All visible text of a payload, one line for each block."""
+    if not TEXT_TYPE.match(headers.get("content-type", "")):
+        return ""
+    payload = content(headers, payload)
     charset = re.search(r"charset=\"?([\w-]+)", headers.get("content-type", ""))
     try:
         text = payload.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         text = payload.decode("utf-8", "replace")
-    if "html" not in headers.get("content-type", "html"):
+    if "html" not in (headers.get("content-type") or "html").lower():
         return text
     root = parse(text)
     _show_all(root)
