@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import (
-    language_model, mixture, near_duplicates, page_text, phrase_index, sharding, surrogates, top_k,
-    toxicity,
+    hard_negatives, language_model, lexical_search, mixture, near_duplicates, page_text, phrase_index,
+    quality_rules, sharding, surrogates, top_k, toxicity,
 )
 from tillcast.llm.tables import kept_step
 from tillcast.sources.tables import read_parquet, table_path
@@ -100,3 +100,24 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = read_parquet(spark, table_path(tables_dir, "pages"))
     return page_text.extract(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document is good enough to train on, by rules that spare the good ones."""
+    docs = read_parquet(spark, table_path(tables_dir, "documents"))
+    labels = read_parquet(spark, table_path(tables_dir, "labels")).select(
+        "doc_id", (F.col("quality") == 1).alias("good"))
+    return quality_rules.judge(docs, labels).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "dropped_by")
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 100."""
+    return hard_negatives.hard_negatives(hard_negatives.labelled_vectors(vectors), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents closest in their words to each benchmark item."""
+    docs = read_parquet(spark, table_path(tables_dir, "documents"))
+    return lexical_search.ranked_documents(docs, read_parquet(spark, table_path(tables_dir, "benchmark")))
