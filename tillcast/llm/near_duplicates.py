@@ -8,8 +8,10 @@ and drops the clearly different; the exact Jaccard similarity of the full sets d
 Two rules keep the lists small without losing links. A pair that is similar enough shares at least
 ``t`` retained hashes, so of a node's hashes, rarest first, all but the last ``t - 1`` are enough
 to meet every partner: hashes of passages that many documents share are hardly ever needed. And
-links matter only between groups that are not connected yet: in each list all nodes are first
-compared with one of them, and only pairs between different groups follow.
+links matter only between groups that are not connected yet. In each list all nodes are first
+compared with one of them, its centre. Two nodes that are alike but not both like the centre must
+differ from it in much the same way, so from then on only those differences are compared: copies of
+one text that are each altered elsewhere never meet as pairs (see ``differences``).
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components
@@ -68,9 +70,9 @@ def least_shared(k: int, similarity: float, loss: float = 1e-8) -> int:
 
 
 def inverted_lists(nodes: DataFrame, k: int, percent: int) -> DataFrame:
-    """``value, node, n, left``: lists of nodes (``node, n, sketch``) by retained hash, such that
-    any two nodes of the similarity meet in one. ``left`` counts the hashes of the node from this
-    one on, in the order of all lists. Lists of a single node are left out."""
+    """``value, node, n, rare``: lists of nodes (``node, n, sketch``) by retained hash, such that
+    any two nodes of the similarity meet in one. ``rare`` counts the retained hashes that no other
+    node has. Lists of a single node are left out."""
     theta = percent / 100
     # The least that a set shares with a similar one: exact if the set fits its sketch.
     least = (F.when(F.col("n") <= k, F.ceil(F.col("n") * (2 - 1 / theta) - 1e-9))
@@ -82,21 +84,54 @@ def inverted_lists(nodes: DataFrame, k: int, percent: int) -> DataFrame:
     ranked = (values.join(frequent, "value").groupBy("node", "n")
               .agg(F.array_sort(F.collect_list(F.struct("nodes", "value"))).alias("values")))
     lists = kept_step(ranked.where(F.size("values") >= least).select(
-        "node", "n", F.size("values").alias("all"),
-        F.posexplode(F.slice("values", F.lit(1), F.size("values") - least + 1)).alias("at", "v"))
-        .select("v.value", "node", "n", (F.col("all") - F.col("at")).alias("left")), "lists")
+        "node", "n", (F.least("n", F.lit(k)) - F.size("values")).alias("rare"),
+        F.explode(F.slice("values", F.lit(1), F.size("values") - least + 1)).alias("v"))
+        .select("v.value", "node", "n", "rare"), "lists")
     met = lists.groupBy("value").agg(F.count("*").alias("nodes")).where("nodes > 1")
     return lists.join(met, "value", "left_semi")
 
 
-def _may_share_enough(k: int, percent: int) -> Column:
-    """Whether two entries of a list (``n, left`` and ``n_b, left_b``) can be the first that a
-    similar pair shares: what follows must hold all that the pair has in common."""
+def differences(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that may be similar although not both are similar to a centre.
+
+    ``met`` holds nodes beside each centre that they met (``node, centre, component``). Take two sets
+    that differ from the centre in ``d`` and ``e`` shingles, ``s`` of them the same: they differ from
+    each other in ``d + e - 2s``. If that is little enough for the similarity while ``d`` or ``e`` is
+    not, ``s`` has a lower bound. It tells how many of its differences a node must have in common
+    with others, and so how few of them, rarest first, are enough to meet every partner."""
     theta = percent / 100
-    small, large = F.least("n", "n_b"), F.greatest("n", "n_b")
-    common = (F.when(large <= k, F.ceil((small + large) * theta / (1 + theta) - 1e-9))
-              .otherwise(least_shared(k, theta)))
-    return (small * 100 >= large * percent) & (F.least("left", "left_b") >= common)
+    rate = (1 - theta) / (1 + theta)
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("words").alias(f"{name}_words"))
+    apart = kept_step(
+        met.join(side("node"), "node").join(side("centre"), "centre").select(
+            "node", "centre", "component", F.size("node_words").alias("n"), F.size("centre_words").alias("n_centre"),
+            F.concat(F.array_except("node_words", "centre_words"),
+                     F.array_except("centre_words", "node_words")).alias("words"))
+        .withColumn("far", F.size("words") > (F.col("n") + F.col("n_centre")) * rate + 1e-6), "differences")
+    entries = apart.select("node", "centre", F.explode("words").alias("word"))
+    shared = entries.groupBy("centre", "word").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    # A partner that is far from the centre leaves the first bound. One that is near it leaves the
+    # second, for nodes that are far from it themselves.
+    d = F.size("words")
+    one_far = (d + (F.col("n_centre") - F.col("n")) * rate) / 2
+    least = F.greatest(F.ceil(F.when(F.col("far"), F.least(one_far, d - F.col("n") * (1 / theta - 1)))
+                              .otherwise(one_far) - 1e-6), F.lit(1)).cast("int")
+    ranked = (entries.join(shared, ["centre", "word"]).groupBy("node", "centre")
+              .agg(F.array_sort(F.collect_list(F.struct("nodes", "word"))).alias("values")))
+    lists = kept_step(
+        apart.select("node", "centre", "component", "n", "far", d.alias("d"), least.alias("least"))
+        .join(ranked, ["node", "centre"]).where(F.size("values") >= F.col("least"))
+        .select("node", "centre", "component", "n", "far", "d", F.size("values").alias("all"), F.posexplode(
+            F.slice("values", F.lit(1), F.size("values") - F.col("least") + 1)).alias("at", "v"))
+        .select("node", "centre", "component", "n", "far", "d", "v.word",
+                (F.col("all") - F.col("at")).alias("left")), "difference-lists")
+    other = lists.select(*[F.col(c).alias(f"{c}_b") for c in lists.columns])
+    enough = (F.col("d") + F.col("d_b") - (F.col("n") + F.col("n_b")) * rate) / 2 - 1e-6
+    return lists.join(other, (F.col("centre") == F.col("centre_b")) & (F.col("word") == F.col("word_b"))
+                      & (F.col("component") < F.col("component_b")) & (F.col("far") | F.col("far_b"))
+                      & (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent)
+                      & (F.least("left", "left_b") >= enough)).select(
+        F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
 
 
 def _similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int, k: int
@@ -149,20 +184,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, k: int =
         long_k, percent), "inverted-lists")
     similar = lambda pairs: kept_step(_similar(pairs, nodes, sets, percent, k), "links")
 
-    first = lists.groupBy("value").agg(F.min("node").alias("b"))
-    links = similar(lists.join(first, "value").where("node <> b")
-                    .select(F.col("node").alias("a"), "b").distinct())
+    # The centre has the fewest hashes of its own, so it is close to what the others have in common.
+    centres = lists.groupBy("value").agg(F.min(F.struct("rare", "node")).alias("centre"))
+    met = kept_step(lists.join(centres, "value").select("value", "node", F.col("centre.node").alias("centre")), "met")
+    links = similar(met.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct())
     groups = kept_step(connected_components(links), "groups")
-    grouped = kept_step(lists.join(groups, "node", "left").withColumn(
+    grouped = kept_step(met.join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node")), "grouped-lists")
     several = grouped.groupBy("value").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    a = grouped.join(several, "value", "left_semi")
-    b = grouped.select(*[F.col(c).alias(f"{c}_b") for c in grouped.columns])
-    more = similar(a.join(b, (a.value == b.value_b) & (a.component < b.component_b)
-                          & _may_share_enough(long_k, percent))
-                   .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
-                   .distinct())
+    more = similar(differences(grouped.join(several, "value", "left_semi").where("node <> centre").select(
+        "node", "centre", "component").distinct(), sets, percent))
     components = kept_step(connected_components(links.union(more)), "components")
 
     named = (all_sets.join(nodes.select("mark", "mark2", "n", "node"), ["mark", "mark2", "n"], "left")
