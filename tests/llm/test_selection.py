@@ -123,8 +123,8 @@ def test_children_are_left_out_only_if_they_hold_nothing(spark, monkeypatch):
 
 
 def test_ranked_search_matches_brute_force(spark, docs, monkeypatch):
-    monkeypatch.setattr(lexical_search, "SEGMENT_DOCS", 7)
-    monkeypatch.setattr(lexical_search, "GROUP_SEGMENTS", 2)
+    monkeypatch.setattr(lexical_search, "SLICE_DOCS", 7)
+    monkeypatch.setattr(lexical_search, "ITEM_BLOCK", 3)
     monkeypatch.setattr(lexical_search, "NODE_DOCS", 3)
     items = [(1, "Wort1 wort2, wort3"), (2, "ärger ÄRGER naïve"), (3, None), (4, "!"), (None, "it's x5 x6"),
              (5, "wort7"), (5, "wort8 wort7"), (6, "nowhere")]

@@ -1,14 +1,14 @@
 """Exact ranked word search for many items at once, by a search of two trees.
 
-An index segment holds the postings of about a megabyte of documents. Its documents are gathered into
-nodes of similar ones, and a node holds, for every term, the greatest weight that the term has in
-any of them. Items are gathered likewise. What a node of documents can score for a node of items is
-thus bounded by one sum over terms. Where it stays below the weakest of the ``k``-th best scores that
-these items have so far, the whole batch of pairs is left out; else the items are bounded one by one,
-and only for those that may gain are the documents of the node scored.
+Documents are taken in slices of about a megabyte, whose documents are gathered into nodes of similar
+ones. A node holds, for every term, the greatest weight that the term has in any of its documents.
+Items are gathered likewise. What a node of documents can score for a node of items is thus bounded by
+one sum over terms. Where it stays below the weakest of the ``k``-th best scores that these items have
+so far, the whole batch of pairs is left out; else the items are bounded one by one, and only for those
+that may gain are the documents of the node scored.
 
-Segments are searched in groups, each in a task of its own. The first group gives every item a score
-to beat, with which all other groups begin.
+Items come in blocks of bounded size. A task takes one block through all its documents and keeps the
+best scores that it has found on the way, so the bounds cut more with every slice.
 
 All scores are whole numbers below 2^53, so sums of them in floating point are exact.
 """
@@ -26,49 +26,35 @@ from pyspark.sql import functions as F
 from tillcast.llm.tables import kept_step
 from tillcast.llm.words import ALPHANUMERIC, hashed_words, slices
 
-SEGMENT_DOCS = 4096
+SLICE_DOCS = 4096
 NODE_DOCS = 32
 NODE_ITEMS = 16
-ITEM_BLOCK = 512
-GROUP_SEGMENTS = 16
+ITEM_BLOCK = 8192
 
-SEGMENT = """n_docs long, n_words long, doc_ids array<long>, lengths array<long>,
-             terms array<long>, term_starts array<int>, docs array<int>, counts array<int>"""
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents in slices of bounded bytes and rows."""
+    for part in (p for b in batches for p in slices(b, "text")):
+        yield from (part.slice(at, SLICE_DOCS) for at in range(0, part.num_rows, SLICE_DOCS))
 
-def postings(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """The words of each text; the terms of all, where the postings of each start (and the last end);
-    and the postings, ascending by text: the number of the text and how often it has the term."""
+
+def postings(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The number of words of each text, and for each term of the ascending ``vocabulary`` in a text:
+    the number of the term, that of the text, and how often it occurs there."""
     words, starts = hashed_words(texts, ALPHANUMERIC)
-    lengths = np.diff(starts)
-    terms, term = np.unique(words.view(np.int64), return_inverse=True)
-    pairs, counts = np.unique(term * max(1, len(lengths)) + np.repeat(np.arange(len(lengths)), lengths),
+    words, lengths = words.view(np.int64), np.diff(starts)
+    if not len(vocabulary):
+        return lengths, *[np.zeros(0, np.int64)] * 3
+    term = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
+    known = vocabulary[term] == words
+    pairs, counts = np.unique(term[known] * len(lengths) + np.repeat(np.arange(len(lengths)), lengths)[known],
                               return_counts=True)
-    term, doc = np.divmod(pairs, max(1, len(lengths)))
-    return (lengths, terms, np.searchsorted(term, np.arange(len(terms) + 1)).astype(np.int32),
-            doc.astype(np.int32), counts.astype(np.int32))
-
-
-def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The stored index of all words of all documents, one row for each segment."""
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (s.slice(at, SEGMENT_DOCS) for b in batches for s in slices(b, "text")
-                     for at in range(0, s.num_rows, SEGMENT_DOCS)):
-            lengths, *lists = postings(part.column("text"))
-            columns = [part.column("doc_id"), lengths, *lists]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([int((lengths > 0).sum())]), pa.array([int(lengths.sum())]),
-                 *[pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns]],
-                [f.split()[0] for f in SEGMENT.split(",")])
-
-    return kept_step(docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-                     .mapInArrow(segments, SEGMENT).withColumn("segment", F.monotonically_increasing_id()),
-                     "search-index")
-
-
-def weighted_items(items: DataFrame, index: DataFrame, n_docs: int) -> DataFrame:
-    """``item, item_id, terms, weights`` for each id of ``items`` (``item_id, text``) with a term that
-    some document has. Texts of one id count as one item, also where the id is NULL."""
+    return lengths, *np.divmod(pairs, max(1, len(lengths))), counts
+
+
+def item_terms(items: DataFrame) -> DataFrame:
+    """``item, item_id, terms`` for each id of ``items`` (``item_id, text``) with a word. Texts of one
+    id count as one item, also where the id is NULL."""
     def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words, starts = hashed_words(b.column("text"), ALPHANUMERIC)
@@ -76,17 +62,31 @@ def weighted_items(items: DataFrame, index: DataFrame, n_docs: int) -> DataFrame
                 pa.array(starts, pa.int32()), pa.array(words.view(np.int64)))], ["item_id", "terms"])
 
     id_type = items.schema["item_id"].dataType.simpleString()
-    wanted = kept_step(items.mapInArrow(terms_of, f"item_id {id_type}, terms array<long>").select(
-        "item_id", F.explode("terms").alias("term")).distinct(), "item-terms")
-    held = index.select(F.explode(F.transform("terms", lambda t, i: F.struct(
-        t.alias("term"), (F.get("term_starts", i + 1) - F.get("term_starts", i)).alias("n")))).alias("x"))
-    df = held.select("x.*").join(wanted.select("term").distinct(), "term").groupBy("term").agg(F.sum("n").alias("df"))
-    weight = F.floor(1000 * F.ln(F.lit(float(2 * n_docs + 2)) / (2 * F.col("df") + 1)))
     return kept_step(
-        wanted.join(df, "term").groupBy("item_id").agg(
-            F.collect_list(F.struct("term", weight.alias("weight"))).alias("t"))
-        .select(F.xxhash64("item_id").alias("item"), "item_id", F.col("t.term").alias("terms"),
-                F.col("t.weight").alias("weights")), "weighted-items")
+        items.mapInArrow(terms_of, f"item_id {id_type}, terms array<long>")
+        .select("item_id", F.explode("terms").alias("term")).groupBy("item_id")
+        .agg(F.collect_set("term").alias("terms")).select(F.xxhash64("item_id").alias("item"), "item_id", "terms"),
+        "item-terms")
+
+
+def corpus_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int, int, np.ndarray]:
+    """The documents with words, all their words, and how many documents hold each term."""
+    n = len(vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n + 2, np.int64)
+        for part in parts(batches):
+            lengths, term, *_ = postings(part.column("text"), vocabulary)
+            total[:n] += np.bincount(term, minlength=n)
+            total[n:] += (lengths > 0).sum(), lengths.sum()
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"place": some, "n": total[some]})
+
+    out = np.zeros(n + 2, np.int64)
+    for place, found in (docs.select("text").mapInArrow(count, "place long, n long")
+                         .groupBy("place").agg(F.sum("n")).collect()):
+        out[place] = found
+    return int(out[n]), int(out[n + 1]), out[:n]
 
 
 def _maxima(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
@@ -98,10 +98,9 @@ def _maxima(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tu
 class ItemTree:
     """A block of items, their nodes, and the best documents found for each so far."""
 
-    def __init__(self, terms: pa.Array, weights: pa.Array, beat: np.ndarray, k: int):
-        lengths = np.diff(terms.offsets.to_numpy())
-        self.vocabulary, term = np.unique(terms.flatten().to_numpy(), return_inverse=True)
-        weight = weights.flatten().to_numpy().astype(float)
+    def __init__(self, vocabulary: np.ndarray, weights: np.ndarray, term: np.ndarray, lengths: np.ndarray, k: int):
+        """``term`` lists the terms of each item, by their place in the ascending ``vocabulary``."""
+        self.vocabulary, weight = vocabulary, weights[term].astype(float)
         # Items that share their lightest term, a common word, are likely of one language.
         of = np.repeat(np.arange(len(lengths)), lengths)
         lightest = np.zeros(len(lengths), np.int64)
@@ -113,23 +112,23 @@ class ItemTree:
         pairs, first = np.unique(self.node[of] * len(self.vocabulary) + term, return_index=True)
         self.node_of, self.node_term = np.divmod(pairs, max(1, len(self.vocabulary)))
         self.node_weight = weight[first]
-        self.beat = beat.astype(float)
         self.score, self.doc = np.zeros((len(lengths), k)), np.zeros((len(lengths), k), np.int64)
 
-    def bounds(self, items: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """The scores of ``docs`` (terms by columns) for each of ``items``."""
+    def bounds(self, items: np.ndarray, docs: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """The scores of the columns of ``docs`` for each of ``items``; ``row`` tells where it holds
+        each term."""
         lengths = (self.starts[1:] - self.starts[:-1])[items]
         starts = np.cumsum(lengths) - lengths
         at = np.arange(lengths.sum()) + np.repeat(self.starts[items] - starts, lengths)
-        return np.add.reduceat(self.weight[at, None] * docs[self.term[at]], starts, axis=0)
+        return np.add.reduceat(self.weight[at, None] * docs[row[self.term[at]]], starts, axis=0)
 
-    def node_bounds(self, docs: np.ndarray) -> np.ndarray:
+    def node_bounds(self, docs: np.ndarray, row: np.ndarray) -> np.ndarray:
         starts = np.searchsorted(self.node_of, np.arange(self.node_of[-1] + 1))
-        return np.add.reduceat(self.node_weight[:, None] * docs[self.node_term], starts, axis=0)
+        return np.add.reduceat(self.node_weight[:, None] * docs[row[self.node_term]], starts, axis=0)
 
     def weakest(self) -> np.ndarray:
         """What a document must score at least to be among the best of each item."""
-        return np.maximum(np.maximum(self.score[:, -1], self.beat), 1)
+        return np.maximum(self.score[:, -1], 1)
 
     def add(self, items: np.ndarray, scores: np.ndarray, docs: np.ndarray) -> None:
         score = np.hstack([self.score[items], scores])
@@ -139,18 +138,11 @@ class ItemTree:
         self.doc[items] = np.take_along_axis(doc, order, 1)
 
 
-def search_segment(tree: ItemTree, doc_ids: pa.Array, lengths: np.ndarray, terms: np.ndarray,
-                   term_starts: np.ndarray, docs: np.ndarray, counts: np.ndarray, n_docs: int,
-                   n_words: int) -> None:
-    """Offer all documents of a segment to the items of ``tree``."""
-    at = np.minimum(np.searchsorted(terms, tree.vocabulary), len(terms) - 1)
-    term = np.flatnonzero(terms[at] == tree.vocabulary)
-    n = np.diff(term_starts)[at[term]]
-    column = np.repeat(term, n)
-    place = np.arange(n.sum()) + np.repeat(term_starts[at[term]] - (np.cumsum(n) - n), n)
-    doc, tf = docs[place], counts[place].astype(np.int64)
-    length_share = 10 + 90 * lengths * n_docs // n_words
-    impact = 1_000_000_000 * tf // (1000 * tf + 8 * length_share[doc])
+def search_slice(tree: ItemTree, part: pa.RecordBatch, n_docs: int, n_words: int) -> None:
+    """Offer all documents of ``part`` (``doc_id, text``) to the items of ``tree``."""
+    lengths, column, doc, tf = postings(part.column("text"), tree.vocabulary)
+    doc_ids = part.column("doc_id")
+    impact = 1_000_000_000 * tf // (1000 * tf + 8 * (10 + 90 * lengths * n_docs // n_words)[doc])
     # Documents that share their most frequent term lie in one node.
     order = np.lexsort((column, -tf, doc))
     first = order[np.unique(doc[order], return_index=True)[1]]
@@ -163,24 +155,28 @@ def search_segment(tree: ItemTree, doc_ids: pa.Array, lengths: np.ndarray, terms
     slot[by_term] = np.arange(len(by_term))
     inside = slot[doc] >= 0
     column, impact, slot = column[inside], impact[inside], slot[doc[inside]]
+    present, column = np.unique(column, return_inverse=True)
+    # Terms that no document here has share one more row, of zeros.
+    row = np.full(len(tree.vocabulary), len(present))
+    row[present] = np.arange(len(present))
     ids = doc_ids.take(pa.array(by_term)).to_numpy()
     nodes = -(-len(by_term) // NODE_DOCS)
-    maxima = _maxima(column, slot // NODE_DOCS, impact, (len(tree.vocabulary), nodes))
+    maxima = _maxima(column, slot // NODE_DOCS, impact, (len(present) + 1, nodes))
     weakest = np.full(tree.node.max() + 1, np.inf)
     np.minimum.at(weakest, tree.node, tree.weakest())
-    node_pairs = tree.node_bounds(maxima) >= weakest[:, None]
+    node_pairs = tree.node_bounds(maxima, row) >= weakest[:, None]
     in_node = np.argsort(slot // NODE_DOCS, kind="stable")
     edges = np.searchsorted((slot // NODE_DOCS)[in_node], np.arange(nodes + 1))
     for node in np.argsort(-node_pairs.sum(0), kind="stable"):
         items = np.flatnonzero(node_pairs[tree.node, node])
         if len(items):
-            items = items[tree.bounds(items, maxima[:, [node]])[:, 0] >= tree.weakest()[items]]
+            items = items[tree.bounds(items, maxima[:, [node]], row)[:, 0] >= tree.weakest()[items]]
         if len(items):
             of = in_node[edges[node]:edges[node + 1]]
             low = node * NODE_DOCS
-            weights = np.zeros((len(tree.vocabulary), min(NODE_DOCS, len(by_term) - low)))
+            weights = np.zeros((len(present) + 1, min(NODE_DOCS, len(by_term) - low)))
             weights[column[of], slot[of] - low] = impact[of]
-            tree.add(items, tree.bounds(items, weights), ids[low:low + weights.shape[1]])
+            tree.add(items, tree.bounds(items, weights, row), ids[low:low + weights.shape[1]])
 
 
 def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 10, doc_id: str = "doc_id",
@@ -193,45 +189,35 @@ def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 10, doc_id: str
     ``m`` is 10 plus 90 times its length over the mean length. NULL and empty texts have no terms.
     Documents without an id count in these figures but are not returned; repeated ones all are.
     """
-    index = build_index(docs, doc_id, text)
-    n_docs, n_words, n_segments = index.agg(F.coalesce(F.sum("n_docs"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(1)),
-                                            F.count("*")).first()
-    weighted = weighted_items(items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")),
-                              index, n_docs)
-    blocks, groups = -(-weighted.count() // ITEM_BLOCK) or 1, -(-n_segments // GROUP_SEGMENTS) or 1
-    index = index.withColumn("group", F.pmod(F.xxhash64("segment"), F.lit(groups)))
-    block = F.pmod("item", F.lit(blocks)).alias("block")
-    each = lambda low, high: F.explode(F.sequence(F.lit(low).cast("long"), F.lit(high).cast("long")))
-
-    def find(asked: pa.Table, held: pa.Table) -> pa.Table:
-        if not len(asked) or not len(held):
-            return pa.table({"item": pa.array([], pa.int64()), "doc_id": pa.array([], pa.int64()),
-                             "score": pa.array([], pa.int64())})
-        lists = [asked.column(c).combine_chunks() for c in ("terms", "weights")]
-        tree = ItemTree(*lists, asked.column("beat").to_numpy(), k)
-        for b in held.to_batches():
-            for row in range(b.num_rows):
-                ids, *arrays = [b.column(f)[row].values for f in ("doc_ids", "lengths", "terms", "term_starts",
-                                                                  "docs", "counts")]
-                arrays = [a.to_numpy() for a in arrays]
-                if len(arrays[1]):
-                    search_segment(tree, ids, *arrays, n_docs, n_words)
-        item, place = np.nonzero(tree.score)
-        return pa.table({"item": asked.column("item").to_numpy()[item], "doc_id": tree.doc[item, place],
-                         "score": tree.score[item, place].astype(np.int64)})
-
-    def search(beat: DataFrame, low: int, high: int) -> DataFrame:
-        asked = beat.select("item", "terms", "weights", "beat", block, each(low, high).alias("group"))
-        held = index.where(F.col("group").between(low, high)).withColumn("block", each(0, blocks - 1))
-        cell = [F.col("block").cast("long"), F.col("group").cast("long")]
-        return kept_step(asked.groupBy(*cell).cogroup(held.groupBy(*cell)).applyInArrow(
-            find, "item long, doc_id long, score long"), "found")
-
-    first = search(weighted.withColumn("beat", F.lit(0).cast("long")), 0, 0)
-    found = first
-    if groups > 1:
-        reached = first.groupBy("item").agg(F.when(F.count("*") >= k, F.min("score")).otherwise(0).alias("beat"))
-        found = first.union(search(weighted.join(reached, "item", "left").fillna(0, "beat"), 1, groups - 1))
+    docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    asked = item_terms(items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")))
+    blocks = -(-asked.count() // ITEM_BLOCK) or 1
+    found = None
+    for block in range(blocks):
+        rows = asked.where(F.pmod("item", F.lit(blocks)) == block).select("item", "terms").toArrow()
+        part = kept_step(search_block(docs, rows, k), "found")
+        found = found.union(part) if found else part
     best_first = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
     return (found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-            .join(weighted.select("item", "item_id"), "item").select("item_id", "rank", "doc_id", "score"))
+            .join(asked.select("item", "item_id"), "item").select("item_id", "rank", "doc_id", "score"))
+
+
+def search_block(docs: DataFrame, rows: pa.Table, k: int) -> DataFrame:
+    """``item, doc_id, score``: the best documents of each task for each of ``rows`` (``item, terms``)."""
+    items, lists = rows.column("item").to_numpy(), rows.column("terms").combine_chunks()
+    vocabulary, term = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    n_docs, n_words, df = corpus_counts(docs, vocabulary)
+    weights = np.floor(1000 * np.log((2 * n_docs + 2) / (2 * df + 1)))
+    block = docs.sparkSession.sparkContext.broadcast(
+        (vocabulary, weights, term, pc.list_value_length(lists).to_numpy()))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = ItemTree(*block.value, k)
+        for part in parts(batches):
+            if n_words and len(items):
+                search_slice(tree, part, n_docs, n_words)
+        item, place = np.nonzero(tree.score)
+        yield pa.RecordBatch.from_pydict({"item": items[item], "doc_id": tree.doc[item, place],
+                                          "score": tree.score[item, place].astype(np.int64)})
+
+    return docs.mapInArrow(find, "item long, doc_id long, score long")
