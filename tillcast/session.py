@@ -65,11 +65,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def training_partitions(spark: SparkSession) -> int:
-    """Partitions of a boosting input, from ``spark.tillcast.trainingPartitions`` (8 if unset).
+def training_partitions(spark: SparkSession, unset: int = 8) -> int:
+    """Partitions of a boosting input, from ``spark.tillcast.trainingPartitions`` (or ``unset``).
     Boosting samples rows within partitions, so a fixed number gives the same model on a cluster of
     any size. Set it to the rows of the largest training table divided by about a million."""
-    return int(spark.conf.get("spark.tillcast.trainingPartitions", "8"))
+    return int(spark.conf.get("spark.tillcast.trainingPartitions", str(unset)))
 
 
 def work_folder(spark: SparkSession, *parts: str) -> str:
