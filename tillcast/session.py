@@ -65,11 +65,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def training_partitions(spark: SparkSession, unset: int = 8) -> int:
-    """Partitions of a boosting input, from ``spark.tillcast.trainingPartitions`` (or ``unset``).
-    Boosting samples rows within partitions, so a fixed number gives the same model on a cluster of
-    any size. Set it to the rows of the largest training table divided by about a million."""
-    return int(spark.conf.get("spark.tillcast.trainingPartitions", str(unset)))
+def training_partitions(spark: SparkSession, rows: int) -> int:
+    """Partitions of a boosting input of so many rows: ``spark.tillcast.trainingPartitions``, or one for
+    every 100,000 rows where it is unset, since more only add scheduling to each of many small steps.
+    Boosting samples rows within partitions, so the same rows give the same model on any cluster."""
+    return int(spark.conf.get("spark.tillcast.trainingPartitions", str(rows // 100_000 + 1)))
 
 
 def work_folder(spark: SparkSession, *parts: str) -> str:

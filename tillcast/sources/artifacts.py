@@ -27,18 +27,30 @@ def model_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
     return work_folder(spark, "models", digest, name)
 
 
-def saved_model(spark: SparkSession, folder: str) -> PipelineModel | None:
+def saved_model(spark: SparkSession, folder: str, name: str = "model") -> PipelineModel | None:
     """The newest complete version of the model in ``folder``, if there is one."""
     version = current_version(spark, folder)
-    return PipelineModel.load(f"{version}/model") if version else None
+    return model_of_version(version, name) if version else None
+
+
+def model_of_version(version: str, name: str = "model") -> PipelineModel:
+    """A model of the version that ``save_models`` returned, also once there are newer ones."""
+    return PipelineModel.load(f"{version}/{name}")
 
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str,
                metadata: DataFrame | None = None) -> str:
-    """Save a fitted pipeline, with its metadata rows, as a new version and return its folder.
-    Readers see the version once all of it is written; earlier versions stay."""
+    """Save one fitted pipeline, see ``save_models``."""
+    return save_models(spark, {"model": model}, folder, metadata)
+
+
+def save_models(spark: SparkSession, models: dict[str, PipelineModel], folder: str,
+                metadata: DataFrame | None = None) -> str:
+    """Save fitted pipelines that belong together, with their metadata rows, as one new version and
+    return its folder. Readers see the version once all of it is written; earlier versions stay."""
     version = new_version(folder)
-    model.write().save(f"{version}/model")
+    for name, model in models.items():
+        model.write().save(f"{version}/{name}")
     if metadata is not None:
         metadata.write.mode("errorifexists").json(f"{version}/metadata")
     mark_ready(spark, version)

@@ -14,8 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DataType, DateType, NullType, NumericType, StringType, StructField, StructType, TimestampNTZType,
-    TimestampType,
+    DataType, DateType, NullType, NumericType, StringType, StructType, TimestampNTZType, TimestampType,
 )
 
 from tillcast.sources.schemas import RAW_TABLES
@@ -39,13 +38,29 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              encoding: str = "UTF-8") -> DataFrame:
-    """CSV with a header. Without a schema the types are inferred (slow; prefer a schema)."""
-    reader = spark.read.option("header", True).option("encoding", encoding)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    """CSV with a header, whose values come back as they were written: quotes doubled, and line breaks
+    and outer spaces kept. Empty fields are NULL. Columns named in ``schema`` get their types, and a
+    value that cannot be read as its type fails the job; others are text. Without a schema the types
+    are inferred (slow; prefer a schema).
+
+    As a quoted value may hold line breaks, each file is read by one task: keep a very large extract in
+    several files."""
+    reader = (spark.read.option("header", True).option("encoding", encoding).option("escape", '"')
+              .option("multiLine", True))
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    text, types = strip_column_names(reader.csv(path)), {f.name: f.dataType for f in schema}
+    return text.select(*[typed_text(c, types.get(c, StringType())) for c in text.columns])
+
+
+def typed_text(name: str, data_type: DataType) -> Column:
+    """A text column in another type; empty text is NULL, and unreadable text raises an error."""
+    value = F.nullif(F.col(f"`{name}`"), F.lit(""))
+    if isinstance(data_type, StringType):
+        return value.alias(name)
+    typed = value.try_cast(data_type)
+    wrong = F.concat(F.lit(f"column {name} holds no {data_type.simpleString()}: "), value)
+    return F.when(value.isNotNull() & typed.isNull(), F.raise_error(wrong).cast(data_type)).otherwise(typed).alias(name)
 
 
 def _fits(found: DataType, declared: DataType) -> bool:
@@ -79,11 +94,7 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     exists. Its columns are those of the file, see ``with_declared_types``."""
     declared, path, text = RAW_TABLES[name], table_path(folder, name), f"{folder.rstrip('/')}/{name}.csv"
     if not path_exists(spark, path) and path_exists(spark, text):
-        encoding = CSV_ENCODINGS.get(name, "UTF-8")
-        header = spark.read.option("header", True).option("encoding", encoding).csv(text).columns
-        types = {f.name: f.dataType for f in declared}
-        schema = StructType([StructField(c, types.get(c.strip(), StringType())) for c in header])
-        return strip_column_names(read_csv(spark, text, schema, encoding))
+        return read_csv(spark, text, declared, CSV_ENCODINGS.get(name, "UTF-8"))
     return with_declared_types(read_parquet(spark, path), declared)
 
 
