@@ -195,6 +195,16 @@ def test_template_is_left_out_of_articles_too(spark):
     assert got == {k: ("" if k < 8 else f"teaser {k}\n") + story(k) + "\nmore" * (k == 3) for k in range(10)}
 
 
+def test_a_heading_that_some_articles_share_stays(spark):
+    story = lambda k: f"story {k} " + " ".join(f"s{k}x{i}" for i in range(30))
+    html = [f"<nav>Home</nav><article><p>{story(k)}</p>{'<h2>Background</h2>' * (k % 2)}<p>end {k}</p></article>"
+            for k in range(12)]
+    pages = spark.createDataFrame([(k, "http://h/", h) for k, h in enumerate(html)],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract(pages).collect()}
+    assert got == {k: story(k) + "\nBackground" * (k % 2) + f"\nend {k}" for k in range(12)}
+
+
 def test_copies_of_a_story_are_not_its_template(spark):
     story = lambda k: " ".join(f"s{k}x{i}" for i in range(30)) + f"</p><p>end of {k}"
     html = [f"<p>Our site</p><p>{story(max(k, 8))}</p><p>day {k}</p>" for k in range(12)]

@@ -4,9 +4,11 @@ A wrapper is the element tree that the pages of a host have in common. It comes
 their trees are aligned by simple tree matching, which pairs the children of matched elements in
 order so that most elements, and most equal texts, are paired. Every page is then aligned with
 its host's wrapper, which tells the place of each line of text. A line that recurs at one place with
-different stories is the host's template and left out, also inside an article; what only copies of
-one story share is not. Parts that are never main text by their element or class are left out too. ``article`` and ``main`` elements are a hint: they are taken for the whole
-text if they hold much of what is left.
+different stories is the host's template and left out; what only copies of one story share is not.
+``article`` and ``main`` elements are a hint: they are taken for the whole text if they hold much of
+what is left, and inside them only a line that nearly every story has at one place is template, so a
+heading that some articles share stays. Parts that are never main text by their element or class are
+left out as well.
 """
 
 from __future__ import annotations
@@ -51,6 +53,8 @@ WIDEST = 100
 STORY_SHARE = 1 / 3
 #: A line is template if this part of a host's pages has it, and this part of its stories, two at least.
 TEMPLATE_SHARE = 0.1
+#: Inside articles a line is template only if this part of so many stories or more has it.
+CONSTANT_SHARE, CONSTANT_STORIES = 0.8, 5
 #: Pages that differ in less than this part of their text from what recurs can be copies of one story.
 OWN_SHARE = 1 / 4
 
@@ -308,7 +312,8 @@ def _size(lines: Column) -> Column:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host, template``: keys of the lines that recur over all pages of a host in different stories.
+    """``host, template, constant``: keys of the lines that recur over all pages of a host in different
+    stories, and of those that nearly all of its stories have.
 
     A page's story is known by its longest line that does not recur. Where nearly all of a page
     recurs, as in copies with another date or advert, it is known by its longest line of all.
@@ -325,19 +330,23 @@ def host_templates(pages: DataFrame) -> DataFrame:
         F.when(_size(F.col("own")) >= OWN_SHARE * _size(F.col("all")), longest(F.col("own")))
         .otherwise(longest(F.col("all"))).alias("story")).where("story is not null")
     in_stories = told.select("host", "story", F.explode("keys").alias("key")).distinct()
-    return _recurring(in_stories.groupBy("host", "key").agg(F.count("*").alias("n")),
-                      told.select("host", "story").distinct().groupBy("host").agg(F.count("*").alias("total")),
-                      "template")
+    found = (in_stories.groupBy("host", "key").agg(F.count("*").alias("n")).where("n > 1")
+             .join(told.select("host", "story").distinct().groupBy("host").agg(F.count("*").alias("total")), "host"))
+    share = F.col("n") / F.col("total")
+    constant = (share >= CONSTANT_SHARE) & (F.col("total") >= CONSTANT_STORIES)
+    return kept_step(found.where(share >= TEMPLATE_SHARE).groupBy("host").agg(
+        F.collect_list("key").alias("template"), F.collect_list(F.when(constant, F.col("key"))).alias("constant")),
+        "template")
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``). Pages without
     html or without main text have an empty text; pages without a URL count as one host."""
     placed = _lines_of_pages(pages)
-    template = F.coalesce("template", F.array().cast("array<bigint>"))
+    held = lambda keys, line: F.coalesce(F.array_contains(keys, line["keys"]), F.lit(False))
     left = placed.join(host_templates(placed), "host", "left").select("page_id", "url", F.filter(
         F.arrays_zip("keys", "inside", "sizes", "lines"),
-        lambda line: ~F.array_contains(template, line["keys"])).alias("left"))
+        lambda line: ~F.when(line["inside"], held("constant", line)).otherwise(held("template", line))).alias("left"))
     story = left.withColumn("story", F.filter("left", lambda line: line["inside"]))
     whole = _size(F.col("story")) >= STORY_SHARE * _size(F.col("left"))
     return story.select("page_id", "url", F.array_join(

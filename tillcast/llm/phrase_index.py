@@ -181,7 +181,7 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, doc_id: st
     occurrence of a phrase of an item, and the ids of the items with such a phrase.
 
     Every row of ``docs`` gives one row, repeated ids included. NULL and empty texts have no
-    words; items of one id count together.
+    words; items of one id count together. An item without an id marks words but is not listed.
     """
     blocks = phrase_blocks(items, width, item_id, item_text)
 
@@ -198,7 +198,8 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, doc_id: st
             hit = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])
             found: list[set[str]] = [set() for _ in range(len(segment.doc_ids))]
             for doc, item in pairs:
-                found[doc].add(item)
+                if item is not None:
+                    found[doc].add(item)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": segment.doc_ids,
                 "n_words": np.diff(segment.doc_starts).astype(np.int64),
