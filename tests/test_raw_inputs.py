@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from tillcast.plans import campaign, customers, sales
+from tillcast.plans import campaign, customers, loading, sales
 from tillcast.sources.tables import current_table, read_raw, replace_table
 
 
@@ -78,3 +78,21 @@ def test_a_table_written_again_shows_the_second_result(spark, small_dir, odd_dir
     with pytest.raises(FileNotFoundError):
         current_table(spark, str(tmp_path / "none"))
     assert replace_table(spark.range(3), path).count() == current_table(spark, path).count() == 3
+
+
+def test_csv_text_comes_back_as_written(spark, tmp_path):
+    # Made-up lines with quotes, commas and line breaks inside values.
+    (tmp_path / "retail_lines.csv").write_text(
+        'invoice,quantity,description\n"7",12,"a ""big"" cup, red"\n8,3," two\nlines "\n9,,""\n', "latin-1")
+    rows = read_raw(spark, str(tmp_path), "retail_lines").collect()
+    assert [r.description for r in rows] == ['a "big" cup, red', " two\nlines ", None]
+    assert [r.quantity for r in rows] == [12, 3, None]
+
+
+def test_unreadable_numbers_and_missing_columns_fail(spark, tmp_path):
+    (tmp_path / "retail_lines.csv").write_text("invoice,quantity\n1,x\n")
+    with pytest.raises(Exception, match="column quantity holds no bigint: x"):
+        read_raw(spark, str(tmp_path), "retail_lines").collect()
+    (tmp_path / "store_orders.csv").write_text("row_id\n1\n")
+    with pytest.raises(loading.MissingColumns, match="order_date"):
+        loading.load_raw_files(spark, str(tmp_path), str(tmp_path / "out"))

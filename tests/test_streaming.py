@@ -1,5 +1,7 @@
 """Streaming jobs against their batch counterparts, with a restart between two landings."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql
@@ -42,3 +44,13 @@ def test_rfm_stream_survives_restart(spark, odd_dir, tmp_path):
 
     _land_in_two_halves(spark, odd_dir, "retail_lines", source, "invoice_date", run)
     assert_matches_sql(rfm_stream.rfm_table(spark, state), customers_sql.RETAIL_RFM_SQL, odd_dir)
+
+
+def test_a_new_checkpoint_needs_a_new_table(spark, small_dir, tmp_path):
+    source, table = str(tmp_path / "landing"), str(tmp_path / "daily")
+    read_raw(spark, small_dir, "store_orders").write.parquet(source)
+    start = lambda checkpoint: sales_stream.start_daily_sales(
+        sales_stream.sales_line_stream(spark, source), table, str(tmp_path / checkpoint))
+    start("first").awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        start("second").awaitTermination()

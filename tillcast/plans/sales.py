@@ -8,6 +8,7 @@ aggregation to (series, day), and per-series windows over daily rows.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import uuid
 
@@ -206,12 +207,17 @@ def feature_upsert_late_lines(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- baseline backtest run
 
-def metric_log_path(spark: SparkSession) -> str:
-    return work_folder(spark, "logs", "metric_log")
+def _log_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Runs on different extracts keep separate logs, so that none is monitored by another's forecasts."""
+    return work_folder(spark, "logs", hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16], name)
 
 
-def forecast_log_path(spark: SparkSession) -> str:
-    return work_folder(spark, "logs", "forecast_log")
+def metric_log_path(spark: SparkSession, tables_dir: str) -> str:
+    return _log_path(spark, tables_dir, "metric_log")
+
+
+def forecast_log_path(spark: SparkSession, tables_dir: str) -> str:
+    return _log_path(spark, tables_dir, "forecast_log")
 
 
 def baseline_backtest_run(spark: SparkSession, tables_dir: str,
@@ -227,7 +233,7 @@ def baseline_backtest_run(spark: SparkSession, tables_dir: str,
         F.lit(BASELINE_VERSION).alias("model_version")), "created_at", run_time)
     folder = run_folder(spark, "baseline_backtest")
     rows = write_table(rows, f"{folder}/folds")
-    append_rows(rows, metric_log or metric_log_path(spark))
+    append_rows(rows, metric_log or metric_log_path(spark, tables_dir))
     summary = rows.groupBy("run_id", "model_version").agg(
         F.avg("mae").alias("avg_mae"), F.avg("mape").alias("avg_mape"),
         F.count(F.lit(1)).alias("n_windows"))

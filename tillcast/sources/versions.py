@@ -23,6 +23,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(system.exists(hadoop_path))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    hadoop_path, system = _path_and_system(spark, path)
+    system.create(hadoop_path).close()
+
+
 def new_version(folder: str) -> str:
     """A name for the next version in ``folder``; later names sort after earlier ones."""
     return f"{folder.rstrip('/')}/{time.time_ns():020d}"
@@ -31,8 +37,7 @@ def new_version(folder: str) -> str:
 def mark_ready(spark: SparkSession, version: str) -> None:
     """Make a completely written version the one that readers take."""
     folder, name = version.rsplit("/", 1)
-    marker, system = _path_and_system(spark, f"{folder}/ready/{name}")
-    system.create(marker).close()
+    touch(spark, f"{folder}/ready/{name}")
 
 
 def current_version(spark: SparkSession, folder: str) -> str | None:
