@@ -29,12 +29,9 @@ def test_sales_report_sorted_by_day(spark, odd_dir):
     assert days == sorted(days)
 
 
-def test_series_rows_and_table_creation(spark, odd_dir, tmp_path):
-    from tillcast.sources.tables import create_tables, read_raw, series_rows
+def test_series_rows_in_date_order(spark, odd_dir):
+    from tillcast.sources.tables import read_raw, series_rows
     log = read_raw(spark, odd_dir, "forecast_log")
     rows = series_rows(log, "GLOBAL", "xgb_v1").collect()
     assert rows and all(r.series_id == "GLOBAL" and r.model_version == "xgb_v1" for r in rows)
     assert [r.ds for r in rows] == sorted(r.ds for r in rows)
-    paths = create_tables(spark, str(tmp_path))
-    assert create_tables(spark, str(tmp_path)) == paths
-    assert spark.read.parquet(paths["metric_log"]).count() == 0

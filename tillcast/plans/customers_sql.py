@@ -191,3 +191,48 @@ SELECT column_name,
 FROM information_schema.columns
 WHERE table_name = 'subscribers' AND column_name NOT IN ('customer_code', 'churn')
 """
+
+RETAIL_RETURNS_SQL = r"""
+WITH changes AS (
+    SELECT customer_id, lower(regexp_replace(stock_code, '^\s+|\s+$', '', 'g')) AS product, invoice_date,
+           quantity < 0 AS returned, CASE WHEN quantity > 0 THEN price END AS price, sum(quantity) AS q
+    FROM retail_lines
+    WHERE customer_id IS NOT NULL AND (quantity > 0 AND NOT coalesce(starts_with(invoice, 'C'), false)
+                                       OR quantity < 0 AND starts_with(lower(invoice), 'c'))
+    GROUP BY ALL),
+sums AS (
+    SELECT *, sum(q) OVER (PARTITION BY customer_id, product ORDER BY invoice_date, returned, price
+                           ROWS UNBOUNDED PRECEDING) AS s FROM changes),
+heights AS (
+    SELECT *, s - least(0, min(s) OVER (PARTITION BY customer_id, product ORDER BY invoice_date, returned, price
+                                        ROWS UNBOUNDED PRECEDING)) AS h FROM sums),
+matched AS (
+    SELECT *, CASE WHEN returned THEN 0 ELSE q - greatest(0, q - h + min(h) OVER (
+        PARTITION BY customer_id, product ORDER BY invoice_date, returned, price
+        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) END AS taken FROM heights)
+SELECT customer_id, coalesce(sum(q * price), 0.0) AS gross_value, CAST(sum(taken) AS BIGINT) AS returned_units,
+       coalesce(sum(taken * price), 0.0) AS returned_value,
+       CAST(coalesce(sum(-q) FILTER (WHERE returned), 0) - sum(taken) AS BIGINT) AS unmatched_units,
+       coalesce(sum(q * price), 0.0) - coalesce(sum(taken * price), 0.0) AS net_value
+FROM matched GROUP BY customer_id
+"""
+
+SUBSCRIBER_VALUE_SQL = """
+WITH counted AS (SELECT * FROM subscribers WHERE churn IN ('Yes', 'No')),
+months AS (
+    SELECT contract, max(tenure) AS longest, unnest(generate_series(0, max(tenure) + 12)) AS k
+    FROM counted GROUP BY contract),
+losses AS (
+    SELECT contract, k, CASE
+        WHEN k > any_value(longest) THEN count(*) FILTER (WHERE churn = 'Yes') / sum(tenure + 1)
+        ELSE count(*) FILTER (WHERE churn = 'Yes' AND tenure = k) / count(*) FILTER (WHERE tenure >= k) END AS loss
+    FROM months JOIN counted USING (contract) GROUP BY contract, k),
+stays AS (
+    SELECT a.contract, a.tenure, product(1 - loss) OVER (PARTITION BY a.contract, a.tenure ORDER BY k) AS stay
+    FROM (SELECT DISTINCT contract, tenure FROM counted WHERE churn = 'No') a
+    JOIN losses l ON a.contract = l.contract AND k BETWEEN a.tenure + 1 AND a.tenure + 12)
+SELECT customer_code, c.contract, c.tenure, monthly_charges, min(stay) AS p_stay,
+       monthly_charges * sum(stay) AS expected_revenue
+FROM counted c JOIN stays s ON c.contract = s.contract AND c.tenure = s.tenure
+WHERE churn = 'No' GROUP BY customer_code, c.contract, c.tenure, monthly_charges
+"""

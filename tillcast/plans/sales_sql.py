@@ -176,3 +176,36 @@ SELECT series_id, CAST(last + CAST(step AS INTEGER) AS DATE) AS ds, CAST(step AS
        yhat
 FROM rec WHERE step >= 1
 """
+
+SALES_LINES_REPAIR_SQL = r"""
+WITH once AS (
+    SELECT row_id, count(*) AS n_copies, regexp_replace(any_value(order_date), '^\s+|\s+$', '', 'g') AS d,
+           regexp_replace(any_value(sales), '^\s+|\s+$', '', 'g') AS s
+    FROM store_orders GROUP BY row_id),
+typed AS (
+    SELECT *, CAST(CASE
+               WHEN regexp_full_match(d, '\d{1,2}-\d{1,2}-\d{4}') THEN try_strptime(d, '%d-%m-%Y')
+               WHEN regexp_full_match(d, '\d{1,2}/\d{1,2}/\d{4}') THEN try_strptime(d, '%d/%m/%Y')
+               WHEN regexp_full_match(d, '\d{4}-\d{1,2}-\d{1,2}') THEN try_strptime(d, '%Y-%m-%d') END AS DATE) AS ds,
+           CASE WHEN regexp_full_match(
+               s, '(\$?[+-]?|[+-]\$)((\d{1,3}(,\d{3})+|\d+)(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+               THEN TRY_CAST(replace(replace(s, '$', ''), ',', '') AS DOUBLE) END AS x
+    FROM once),
+finite AS (SELECT *, CASE WHEN isfinite(x) THEN x END AS amount FROM typed)
+SELECT row_id, n_copies, ds, amount, CASE
+    WHEN ds IS NULL OR amount IS NULL THEN 'rejected'
+    WHEN regexp_full_match(d, '\d{2}-\d{2}-\d{4}') AND NOT regexp_matches(s, '[$,]') THEN 'clean'
+    ELSE 'repaired' END AS status
+FROM finite
+"""
+
+FORECAST_STORE_CONTENTS_SQL = "WITH " + SALES_SERIES_CTES + """
+SELECT 'features' AS table_name, series_id, count(*) AS n_rows, CAST(NULL AS BIGINT) AS n_models,
+       min(ds) AS first_day, max(ds) AS last_day FROM features GROUP BY series_id
+UNION ALL
+SELECT 'forecasts', series_id, count(*), count(DISTINCT model_version), min(ds), max(ds)
+FROM forecast_log GROUP BY series_id
+UNION ALL
+SELECT 'metrics_monitoring', series_id, count(*), count(DISTINCT model_version), min(window_start), max(window_end)
+FROM metric_log GROUP BY series_id
+"""

@@ -158,22 +158,6 @@ def series_rows(table: DataFrame, series_id: str, model_version: str | None = No
     return table.where(cond).orderBy(order)
 
 
-def create_tables(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Create the feature table, forecast log and metric log under ``folder`` when absent
-    (empty, with their declared schemas); existing tables are left as they are. Returns the
-    table paths by name."""
-    from tillcast.sources.schemas import FORECAST_LOG, METRIC_LOG, SALES_FEATURES
-
-    paths = {}
-    for name, schema in (("features", SALES_FEATURES), ("forecast_log", FORECAST_LOG),
-                         ("metric_log", METRIC_LOG)):
-        path = f"{folder.rstrip('/')}/{name}"
-        if not path_exists(spark, path):
-            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-        paths[name] = path
-    return paths
-
-
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
