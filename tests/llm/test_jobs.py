@@ -97,3 +97,16 @@ def test_pipeline_keeps_one_clean_copy(spark, tables):
     assert not kept & {1, 2, 68, 72, 73, 74} and all(r.shard == "taken" for r in got)
     assert 0 < len(kept & set(range(13))) < 12
     assert [name for name, _ in corpus_pipeline.STAGES][-1] == "shard" and "shard_" in got[0].asDict()
+
+
+def test_surrogates_follow_the_key(spark, tmp_path):
+    # Made-up personal data.
+    spark.createDataFrame([(1, "mail jane.doe@mail.example now")], "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    text = lambda: jobs.documents_with_surrogates(spark, str(tmp_path)).first().text
+    assert text() != text()
+    spark.conf.set("spark.tillcast.surrogateKey", "a made-up key")
+    try:
+        assert text() == text() != "mail jane.doe@mail.example now"
+    finally:
+        spark.conf.unset("spark.tillcast.surrogateKey")

@@ -6,6 +6,8 @@ needs are read, so further columns of the inputs, whatever their names, do not m
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,10 +91,11 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents with personal data replaced by surrogates. The secret key comes from the
-    session setting ``spark.tillcast.surrogateKey``."""
+    """All documents with personal data replaced by surrogates. The secret key comes from the session
+    setting ``spark.tillcast.surrogateKey``. Where it is unset, each run draws a key of its own: nobody can
+    recompute its surrogates, but they differ from those of other runs."""
     docs = read_parquet(spark, table_path(tables_dir, "documents")).select("doc_id", "text")
-    key = spark.conf.get("spark.tillcast.surrogateKey", "surrogates")
+    key = spark.conf.get("spark.tillcast.surrogateKey", None) or secrets.token_hex(32)
     return surrogates.replace_personal_data(docs, key.encode())
 
 
