@@ -1,9 +1,12 @@
 """Log reports against reference SQL on the small and the odd tables."""
 
+import shutil
+
 import pytest
+from pyspark.sql import functions as F
 
-from tests.conftest import assert_matches_sql
-from tillcast.plans import reports, reports_sql
+from tests.conftest import assert_matches_sql, duck
+from tillcast.plans import reports, reports_sql, sales
 
 CASES = [
     (reports.model_comparison, reports_sql.MODEL_COMPARISON_SQL, True),
@@ -35,3 +38,26 @@ def test_series_rows_in_date_order(spark, odd_dir):
     rows = series_rows(log, "GLOBAL", "xgb_v1").collect()
     assert rows and all(r.series_id == "GLOBAL" and r.model_version == "xgb_v1" for r in rows)
     assert [r.ds for r in rows] == sorted(r.ds for r in rows)
+
+
+@pytest.fixture(scope="module")
+def later_forecasts(spark, small_dir, tmp_path_factory) -> str:
+    """The small tables with the logged forecasts moved so that they end ten days after the last sale."""
+    folder = tmp_path_factory.mktemp("later")
+    for name in ("store_orders", "metric_log"):
+        shutil.copy(f"{small_dir}/{name}.parquet", folder)
+    last_sale = sales.global_daily(spark, small_dir).agg(F.max("ds")).first()[0]
+    duck(small_dir).execute(f"""
+        COPY (SELECT * REPLACE (ds + CAST(DATE '{last_sale}' - max(ds) OVER () + 10 AS INTEGER) AS ds) FROM forecast_log)
+        TO '{folder}/forecast_log.parquet'""")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job, want", [
+    (reports.sales_report, reports_sql.SALES_REPORT_SQL),
+    (reports.latest_forecast_table, reports_sql.LATEST_FORECAST_TABLE_SQL)])
+def test_reports_show_forecasts_after_the_last_sale(spark, later_forecasts, job, want):
+    got = job(spark, later_forecasts)
+    assert_matches_sql(got, want, later_forecasts)
+    last_sale = sales.global_daily(spark, later_forecasts).agg(F.max("ds")).first()[0]
+    assert got.where(F.col("ds") > F.lit(last_sale)).count() > 0
