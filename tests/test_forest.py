@@ -53,3 +53,8 @@ def test_repeated_rows_are_drawn_each_for_itself():
     for copies in (1, 5, 4000):
         drawn = forest.drawn(keys, np.full(len(keys), copies), tree=3, seed=42)
         assert drawn.mean() == pytest.approx(copies, rel=0.02) and drawn.var() == pytest.approx(copies, rel=0.05)
+
+
+def test_rows_that_fit_in_a_task_are_not_dealt_out_for_every_tree(rows, monkeypatch):
+    monkeypatch.setattr(forest.DeepForest, "_dealt", None)
+    assert worst(fit(rows, n_trees=60), rows) < 1e-9
